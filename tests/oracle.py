@@ -39,10 +39,12 @@ def norm(value):
         return ("t", value.isoformat())
     if isinstance(value, dt.date):
         return ("t", value.isoformat())
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return ("a",) + tuple(norm(v) for v in value)
     if isinstance(value, dict):
-        return ("m",) + tuple(sorted((k, norm(v)) for k, v in value.items()))
+        return ("m",) + tuple(sorted(((k, norm(v)) for k, v in value.items()), key=repr))
     return ("s", str(value))
 
 
