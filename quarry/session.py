@@ -42,9 +42,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     scratch = tempfile.mkdtemp(prefix="quarry-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", scratch)
     spark.sparkContext.setCheckpointDir(scratch)
-    return scratch
+    return spark.sparkContext.getCheckpointDir() or scratch
+
+
+# Optional runtime setting: a sub-folder of the checkpoint folder that separates one family of
+# runs (a benchmark, a test) from the state of regular runs.
+WORK_SUBDIR_KEY = "quarry.work.subdir"
 
 
 def work_root(spark: SparkSession, job: str, source: str) -> str:
@@ -54,6 +58,9 @@ def work_root(spark: SparkSession, job: str, source: str) -> str:
     input finds the state it wrote before and can skip work it already did.
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
+    sub = spark.conf.get(WORK_SUBDIR_KEY, None)
+    if sub:
+        base = f"{base}/{sub}"
     where = source if "://" in source else os.path.abspath(source)
     tag = hashlib.sha1(where.encode("utf-8")).hexdigest()[:12]
     return f"{base}/quarry/{job}/{tag}"

@@ -21,11 +21,11 @@ def spark():
         "quarry-tests",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    session.conf.set("quarry.work.subdir", os.path.basename(scratch))
     yield session
     session.stop()
 
