@@ -41,25 +41,30 @@ def half_up(col: Column, places: int, as_type: str) -> Column:
 # Times
 # ---------------------------------------------------------------------------------------------
 
-LOG_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'")
-EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
-
-
-def parse_wall_clock(col: str | Column, formats=LOG_TIME_FORMATS) -> Column:
-    """Zone-less text time as TIMESTAMP_NTZ; text in no accepted format (or impossible) is NULL.
-
-    Parsing goes through the session zone and straight back, so the wall-clock value is kept
-    whatever the session zone is.
-    """
+# Accepted shapes of zone-less log times and of export times with an offset.  Each shape is
+# checked with an anchored pattern first, and only matching text goes through Spark's
+# string-to-timestamp cast, which rejects impossible dates and times; nothing throws per row.
+_DIGITS_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DIGITS_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+LOG_TIME_SPACE = f"^{_DIGITS_DATE} {_DIGITS_TIME}$"            # yyyy-MM-dd HH:mm:ss
+LOG_TIME_ISO_Z = f"^{_DIGITS_DATE}T{_DIGITS_TIME}Z$"          # yyyy-MM-ddTHH:mm:ssZ
+EXPORT_TIME = f"^{_DIGITS_DATE}T{_DIGITS_TIME}[.][0-9]{{3}}[+-][0-9]{{4}}$"  # ...SSS+hhmm
+
+
+def parse_wall_clock(col: str | Column) -> Column:
+    """Zone-less log time as TIMESTAMP_NTZ from ``yyyy-MM-dd HH:mm:ss`` or
+    ``yyyy-MM-ddTHH:mm:ssZ``; any other or impossible text is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    tries = [F.try_to_timestamp(c, F.lit(fmt)) for fmt in formats]
-    return F.coalesce(*tries).cast("timestamp_ntz")
+    text = F.when(c.rlike(LOG_TIME_SPACE), c).when(
+        c.rlike(LOG_TIME_ISO_Z), F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8)))
+    return text.try_cast("timestamp_ntz")
 
 
-def parse_instant(col: str | Column, fmt: str = EXPORT_TIME_FORMAT) -> Column:
-    """Text with an explicit offset as an instant (TIMESTAMP); other text is NULL."""
+def parse_instant(col: str | Column) -> Column:
+    """Export time ``yyyy-MM-ddTHH:mm:ss.SSS+hhmm`` as an instant (TIMESTAMP); other text is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp")
+    with_colon = F.concat(F.substring(c, 1, 26), F.lit(":"), F.substring(c, 27, 2))
+    return F.when(c.rlike(EXPORT_TIME), with_colon).try_cast("timestamp")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -118,6 +123,20 @@ def trim_unicode(col: str | Column) -> Column:
     return F.regexp_replace(c, f"^[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+$", "")
 
 
+# The same whitespace characters, listed one by one for per-character translation.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def collapse_spaces(col: str | Column) -> Column:
+    """Replace each run of Unicode whitespace with one space.
+
+    Every whitespace character is first mapped to a space by ``translate`` (a per-character
+    table lookup), so the regular expression only has to touch runs of two or more spaces.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"[{UNICODE_SPACE_CLASS}]+", " ")
+    spaced = F.translate(c, UNICODE_SPACE_CHARS, " " * len(UNICODE_SPACE_CHARS))
+    return F.regexp_replace(spaced, " {2,}", " ")

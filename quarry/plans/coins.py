@@ -387,3 +387,30 @@ def warehouse_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     ok = (F.col("row_count") > 0) | (F.col("step") == "rejects")
     ok = ok & (F.col("expected").isNull() | (F.col("row_count") == F.col("expected")))
     return rows.withColumn("ok", ok)
+
+
+def coin_daily_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and fact day: the day's price, the previous fact day's price and the change.
+
+    The window runs over one coin's fact days (at most the calendar's 730), never over raw
+    records, so a dominant coin stays small.
+    """
+    from pyspark.sql import Window
+
+    facts = coin_price_facts(spark, data_dir)
+    prev = F.lag("price_usd").over(Window.partitionBy("coin_id").orderBy("date_key"))
+    change = (F.col("price_usd") - prev).cast("decimal(21,8)")
+    pct = F.when(prev != 0, (F.col("price_usd") - prev).cast("double") / prev.cast("double") * 100)
+    return facts.select("coin_id", "date_key", "price_usd", prev.alias("previous_price"), change.alias("change"),
+                        pct.alias("change_pct"))
+
+
+COIN_DAILY_PRICE_CHANGE_SQL = _GRAINS_SQL + """
+, f AS (SELECT coin_id, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_key, CAST(price AS DECIMAL(20,8)) AS price_usd
+        FROM g WHERE day BETWEEN DATE '2026-01-01' AND DATE '2027-12-31')
+SELECT coin_id, date_key, price_usd, LAG(price_usd) OVER w AS previous_price,
+       CAST(price_usd - LAG(price_usd) OVER w AS DECIMAL(21,8)) AS change,
+       CASE WHEN LAG(price_usd) OVER w <> 0
+            THEN CAST(price_usd - LAG(price_usd) OVER w AS DOUBLE) / CAST(LAG(price_usd) OVER w AS DOUBLE) * 100 END AS change_pct
+FROM f WINDOW w AS (PARTITION BY coin_id ORDER BY date_key)
+"""

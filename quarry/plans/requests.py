@@ -131,3 +131,39 @@ SELECT day,
        || COALESCE(arg_max(endpoint, (duration_ms, -log_id)) FILTER (WHERE duration_ms IS NOT NULL), 'None') || chr(10) AS report
 FROM e GROUP BY day
 """
+
+
+def normalized_endpoint(endpoint) -> F.Column:
+    """Endpoint path without query string or trailing '/', lower-cased ('/' stays '/')."""
+    path = F.lower(F.regexp_replace(endpoint, r"\?.*$", ""))
+    trimmed = F.regexp_replace(path, r"/+$", "")
+    return F.when(trimmed == "", F.lit("/")).otherwise(trimmed)
+
+
+def request_endpoint_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per normalised endpoint: requests, error share and exact median and 95th-percentile
+    duration, so slow endpoints stand out however the path was spelled in the log.
+
+    Quantiles are exact (linear interpolation) and computed by distributed sorting, so one very
+    busy endpoint is spread over many tasks.
+    """
+    from quarry.operators.quantiles import exact_quantiles
+
+    logs = _log(spark, data_dir, ["endpoint", "status", "duration_ms"]).withColumn(
+        "path", normalized_endpoint(F.col("endpoint")))
+    counts = logs.groupBy("path").agg(
+        F.count(F.lit(1)).alias("requests"),
+        (F.count_if(is_error()) / F.count(F.lit(1))).alias("error_share"))
+    q = exact_quantiles(logs, ["path"], "duration_ms", {"median_ms": 0.5, "p95_ms": 0.95})
+    return counts.join(q, "path", "left").select("path", "requests", "error_share", "median_ms", "p95_ms")
+
+
+REQUEST_ENDPOINT_LATENCY_SQL = """
+WITH l AS (
+  SELECT *, CASE WHEN regexp_replace(lower(regexp_replace(endpoint, '\\?.*$', '')), '/+$', '') = '' THEN '/'
+                 ELSE regexp_replace(lower(regexp_replace(endpoint, '\\?.*$', '')), '/+$', '') END AS path
+  FROM request_log)
+SELECT path, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status >= 400) / COUNT(*) AS error_share,
+       quantile_cont(duration_ms, 0.5) AS median_ms, quantile_cont(duration_ms, 0.95) AS p95_ms
+FROM l GROUP BY path
+"""

@@ -11,6 +11,7 @@ CASES = [
     (coins.coin_price_facts, coins.COIN_PRICE_FACTS_SQL),
     (coins.coin_fact_rejects, coins.COIN_FACT_REJECTS_SQL),
     (coins.warehouse_constraint_audit, coins.WAREHOUSE_CONSTRAINT_AUDIT_SQL),
+    (coins.coin_daily_price_change, coins.COIN_DAILY_PRICE_CHANGE_SQL),
 ]
 
 

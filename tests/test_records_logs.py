@@ -17,6 +17,7 @@ CASES = [
     (requests.request_endpoint_filter, requests.REQUEST_ENDPOINT_FILTER_SQL),
     (requests.request_recent, requests.REQUEST_RECENT_SQL),
     (requests.request_user_summary, requests.REQUEST_USER_SUMMARY_SQL),
+    (requests.request_endpoint_latency, requests.REQUEST_ENDPOINT_LATENCY_SQL),
 ]
 
 
