@@ -41,15 +41,12 @@ from quarry.operators.warehouse import (
     upsert_keep_known,
 )
 from quarry.session import work_root
+from quarry.sources.schemas import TABLE_SCHEMAS
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table, table_path
 
 # Declared schema of staged price records; fields absent from a staged file read as NULL.
-FEED_SCHEMA = (
-    "fetch_id BIGINT, seq INT, coin_id STRING, symbol STRING, name STRING, current_price DOUBLE, "
-    "market_cap DOUBLE, total_volume DOUBLE, last_updated STRING, fetched_at TIMESTAMP_NTZ, "
-    "staged_at TIMESTAMP_NTZ"
-)
+FEED_SCHEMA = TABLE_SCHEMAS["coin_feed"]
 RECORD_ORDER = ("fetched_at", "fetch_id", "seq")
 
 

@@ -11,14 +11,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.schemas import TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan one table, optionally pruned to ``columns``."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    """Scan one table with its declared schema, optionally pruned to ``columns``."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
 
 

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.logs import is_error, with_event_time
+from quarry.sources.schemas import TABLE_SCHEMAS
 
 # Declared schema of the request log.
-REQUEST_LOG_SCHEMA = (
-    "log_id BIGINT, ts STRING, method STRING, endpoint STRING, status INT, duration_ms INT, user_id BIGINT"
-)
+REQUEST_LOG_SCHEMA = TABLE_SCHEMAS["request_log"]
 
 
 def _errors_by_day_endpoint(batch: DataFrame) -> DataFrame:
