@@ -63,14 +63,10 @@ def _attach_one_row(left: DataFrame, one_row: DataFrame) -> DataFrame:
     return a.join(F.broadcast(b), "_one", "left").drop("_one")
 
 
-def medians_by(df: DataFrame, keys: Sequence[str], value: str, min_rows: int = 0,
-               extra_mean: bool = False) -> DataFrame:
+def medians_by(df: DataFrame, keys: Sequence[str], value: str, min_rows: int = 0) -> DataFrame:
     """Median (exact, interpolated) and row count per group, keeping groups with >= min_rows."""
     keys = list(keys)
-    aggs = [F.count(F.lit(1)).alias("issues")]
-    if extra_mean:
-        aggs.append(F.avg(value).alias("mean_days"))
-    counts = df.groupBy(*keys).agg(*aggs)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("issues"))
     if min_rows:
         counts = counts.filter(F.col("issues") >= min_rows)
         df = df.join(counts.select(*keys), keys, "left_semi")

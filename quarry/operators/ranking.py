@@ -39,6 +39,11 @@ def positions_within_groups(
     keys = list(keys)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.filter(F.col("_rows") > hot_group_rows).select(*keys)
+    if hot.isEmpty():
+        # No group is large enough to matter: one window, no split.  (Deciding this costs one
+        # partial aggregation over the keys.)
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
     hot_b = F.broadcast(hot)
 
     cold_rows = df.join(hot_b, _null_safe_on(df, hot_b, keys), "left_anti")

@@ -243,11 +243,17 @@ def _largest_project_rows(spark, data_dir) -> DataFrame:
     return core.join(F.broadcast(top), "project", "left_semi")
 
 
+def largest_project_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per core priority of the largest project: count, mean and exact quartiles, in one pass."""
+    rows = _largest_project_rows(spark, data_dir)
+    keys = ["project", "priority"]
+    moments = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("issues"), F.avg("days").alias("mean_days"))
+    return moments.join(quartiles_by(rows, keys, "days"), keys, "left")
+
+
 def issue_priority_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and count of days per core priority within the largest project."""
-    rows = _largest_project_rows(spark, data_dir)
-    m = medians_by(rows, ["project", "priority"], "days", extra_mean=True)
-    return m.select("project", "priority", "median_days", "mean_days", "issues")
+    return largest_project_stats(spark, data_dir).select("project", "priority", "median_days", "mean_days", "issues")
 
 
 _LARGEST_SQL = """
@@ -263,9 +269,7 @@ FROM big GROUP BY project, priority
 
 def issue_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1, median, Q3 and IQR of days per core priority within the largest project."""
-    rows = _largest_project_rows(spark, data_dir)
-    q = quartiles_by(rows, ["project", "priority"], "days")
-    return q.select("project", "priority", "q1", "median_days", "q3", "iqr")
+    return largest_project_stats(spark, data_dir).select("project", "priority", "q1", "median_days", "q3", "iqr")
 
 
 ISSUE_QUARTILES_SQL = _PARSED_SQL + _LARGEST_SQL + """
@@ -306,6 +310,10 @@ def issue_resolution_study(spark: SparkSession, data_dir: str, out_dir: str | No
     write_parquet(issue_reliable_medians(spark, data_dir), f"{out_dir}/reliable_medians")
     reliable = spark.read.parquet(f"{out_dir}/reliable_medians")
     write_csv(priority_matrix(reliable), f"{out_dir}/priority_matrix")
-    write_csv(issue_priority_ladder(spark, data_dir), f"{out_dir}/largest_project_ladder")
-    write_csv(issue_quartiles(spark, data_dir), f"{out_dir}/largest_project_quartiles")
+    write_parquet(largest_project_stats(spark, data_dir), f"{out_dir}/largest_project_stats")
+    stats = spark.read.parquet(f"{out_dir}/largest_project_stats")
+    write_csv(stats.select("project", "priority", "median_days", "mean_days", "issues"),
+              f"{out_dir}/largest_project_ladder")
+    write_csv(stats.select("project", "priority", "q1", "median_days", "q3", "iqr"),
+              f"{out_dir}/largest_project_quartiles")
     return reliable
