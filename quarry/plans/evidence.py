@@ -26,6 +26,7 @@ from quarry.operators.evidence import (
     search_health as health_by_run,
     with_domain_trust,
 )
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
 PACK_DATE = "2026-07-01"
@@ -150,9 +151,7 @@ def page_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated hits with their hit fields, page text, domain and trust."""
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "url", "title", "snippet", "published"])
-    firsts = dedupe_urls(hits.select("run_id", "url", "hit_id"))
-    fields = hits.select("hit_id", "title", "snippet", "published")
-    with_fields = firsts.join(fields, "hit_id")
+    with_fields = first_per_url(hits)
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
     attached = attach_text(with_fields, latest_pages(clean_pages(pages)))
     return with_domain_trust(attached)
@@ -216,21 +215,27 @@ def evidence_pack_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole evidence job per run: prepare queries, merge, filter, dedupe and rank hits,
     attach cleaned page text, order sources and pack them.
 
-    Only hits of the queries kept by query preparation take part.  The hit columns travel with
-    the hits through every step, so each step is one pass over the previous step's output.
+    Only hits of the queries kept by query preparation take part; encyclopedia hits chosen by
+    the merge pass the block filter untouched.  Every step is one pass over the previous step's
+    output (windows per query or run, no joins back onto the same input).  Two intermediate
+    results are materialised with a reliable checkpoint (in the session's checkpoint folder):
+    the ranked sources chosen per run, which two later steps read, and the cleaned text of the
+    latest fetch of each URL they need (the only Python step of the job); a lost executor
+    re-reads them instead of redoing the work.
     """
+    ensure_checkpoint_dir(spark)
     runs = runs_once(spark, data_dir, ("run_id", "task", "plan"))
     kept_queries = prepare_queries(runs).select("run_id", "query_pos")
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "query_pos", "query", "engine", "rank", "url", "title",
                                    "snippet", "published"])
     hits = hits.join(kept_queries, ["run_id", "query_pos"], "left_semi")
-    merged = merge_results(hits).select("hit_id", F.col("engine").alias("_engine"))
-    candidates = hits.join(merged, "hit_id").drop("_engine")
-    searched = candidates.filter(F.col("engine").isin("primary", "fallback"))
-    survivors = filter_results(searched, keep_columns=True).drop("kept_by_fallback")
-    selected = survivors.unionByName(candidates.filter(F.col("engine") == "encyclopedia"))
+    candidates = merge_results(hits, keep_columns=True).drop("position")
+    selected = filter_results(candidates, keep_columns=True,
+                              exempt=F.col("engine") == "encyclopedia").drop("kept_by_fallback")
     top = rank_results(first_per_url(selected), keep_columns=True)
-    chosen = top.select("hit_id", "run_id", "url", "title", "snippet", "published")
+    chosen = top.select("hit_id", "run_id", "url", "title", "snippet", "published").checkpoint()
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
-    sources = with_domain_trust(attach_text(chosen, latest_pages(clean_pages(pages))))
+    needed = pages.join(chosen.select("url").distinct(), "url", "left_semi")
+    page_text = latest_pages(clean_pages(needed)).checkpoint()
+    sources = with_domain_trust(attach_text(chosen, page_text))
     return pack_evidence(order_sources(sources), runs, PACK_DATE)
