@@ -112,28 +112,31 @@ def refresh_price_warehouse(spark: SparkSession, feed: DataFrame, store: TableSt
     prev_daily = store.read("daily_attrs")
     daily = merge_state(attr_cand if prev_daily is None else prev_daily.unionByName(attr_cand),
                         ["coin_id", "day"], attr_tracked)
-
     grains = _merge_grains(store.read("grains"), new)
-    dim_dates = date_dimension(spark, CALENDAR_START, CALENDAR_END)
-    dim_coins = load_dimension(store.read("dim_coins"), current.select("coin_id", "name"), "coin_id", "coin_key")
-
-    versions = scd2_versions(daily.select("coin_id", "day", *HISTORY_ATTRIBUTES), "coin_id", HISTORY_ATTRIBUTES)
-    history = _history_with_keys(store.read("coin_history"), versions)
-
     fresh_files = new.select("fetch_id").distinct()
     applied_next = fresh_files if applied is None else applied.unionByName(fresh_files).distinct()
+    previous_dim = store.read("dim_coins")
+    previous_history = store.read("coin_history")
 
     version = store.begin()
     for name, df in {"staged": classified,
                      "quarantine": classified.filter(F.col("record_status") == "skipped"),
                      "load_counts": load_counts(new, "fetch_id", "coin_id", "current_price")}.items():
         store.append(version, name, df)
-    for name, df in {"current": current, "daily_attrs": daily, "grains": grains, "dim_dates": dim_dates,
-                     "dim_coins": dim_coins, "coin_history": history, "applied_files": applied_next}.items():
+    # Merged state first; the tables derived from it read it back from this version, so no
+    # merge is computed twice.
+    for name, df in {"current": current, "daily_attrs": daily, "grains": grains,
+                     "applied_files": applied_next,
+                     "dim_dates": date_dimension(spark, CALENDAR_START, CALENDAR_END)}.items():
         store.write(version, name, df)
-    # Facts and rejects are derived from the grains and dimensions just written, read back so
-    # the fact load joins stored tables instead of recomputing the merges.  The version becomes
-    # visible only after they are written too.
+    current_now = store.read("current", version)
+    store.write(version, "dim_coins",
+                load_dimension(previous_dim, current_now.select("coin_id", "name"), "coin_id", "coin_key"))
+    daily_now = store.read("daily_attrs", version)
+    versions = scd2_versions(daily_now.select("coin_id", "day", *HISTORY_ATTRIBUTES), "coin_id", HISTORY_ATTRIBUTES)
+    store.write(version, "coin_history", _history_with_keys(previous_history, versions))
+    # Facts and rejects join the written grains and dimensions.  The version becomes visible
+    # only after they are written too.
     _write_facts(store, version)
     return store.publish(version)
 

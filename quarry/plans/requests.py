@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.logs import alert_line, error_alerts, error_report, error_stats, is_error, with_event_time
-from quarry.session import work_root
+from quarry.session import ensure_checkpoint_dir, work_root
 from quarry.sources.sinks import write_text_files
 from quarry.sources.tables import read_table
 
@@ -65,7 +65,9 @@ def request_error_report(spark: SparkSession, data_dir: str, out_dir: str | None
     partitioned by day, so each day's folder holds exactly its report.
     """
     logs = _daily(spark, data_dir).withColumn("alert", alert_line())
-    reports = error_report(logs, "day")
+    # Computed once (reliable checkpoint in the checkpoint folder), then both saved and returned.
+    ensure_checkpoint_dir(spark)
+    reports = error_report(logs, "day").checkpoint()
     out_dir = out_dir or work_root(spark, "request_error_report", data_dir)
     write_text_files(reports.withColumn("day_dir", F.col("day").cast("string")), "report",
                      f"{out_dir}/reports", partition_by=["day_dir"])

@@ -18,6 +18,8 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -27,7 +29,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def write_text_files(df: DataFrame, text_col: str, path: str, partition_by: Sequence[str] = ()) -> str:
     """Save one text column; with ``partition_by`` each key gets its own folder of text files."""
-    writer = df.select(*partition_by, text_col).write.mode("overwrite").option("lineSep", "\n")
+    out = df.select(*partition_by, text_col)
+    if partition_by:
+        # One task per key value, so each key's folder holds one file.
+        out = out.repartition(*partition_by)
+    writer = out.write.mode("overwrite").option("lineSep", "\n")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
