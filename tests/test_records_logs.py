@@ -66,3 +66,20 @@ def test_amount_rules_on_made_up_rows(spark):
     df = with_amount(spark.createDataFrame(rows, "amount string"), "amount")
     row = tolerant_grand_total(df).collect()[0]
     assert str(row["total"]) == "505.75" and row["payments"] == 5 and row["skipped"] == 12
+
+
+def test_report_day_without_durations(spark):
+    """A day whose errors carry no duration reports None for the mean and the slowest endpoint."""
+    from pyspark.sql import functions as F
+
+    from quarry.operators.logs import alert_line, error_report
+
+    # Made-up log rows: one day with a timed error, one with only an untimed error.
+    rows = [(1, "2026-01-01 10:00:00", "/a", 500, 120, 1), (2, "2026-01-01 11:00:00", "/b", 200, 10, 1),
+            (3, "2026-01-02 09:00:00", "/c", 404, None, 2)]
+    logs = spark.createDataFrame(rows, "log_id bigint, ts string, endpoint string, status int, duration_ms int, "
+                                       "user_id bigint").withColumn("day", F.to_date("ts"))
+    got = {str(r["day"]): r["report"] for r in error_report(logs.withColumn("alert", alert_line()), "day").collect()}
+    assert got["2026-01-02"].endswith("Total de errores: 1\nDuracion promedio: None\nEndpoint mas lento: None\n")
+    assert "Duracion promedio: 120.00\nEndpoint mas lento: /a\n" in got["2026-01-01"]
+    assert "[ALERTA] 2026-01-02 09:00:00 | status 404 | /c | Nonems" in got["2026-01-02"]
