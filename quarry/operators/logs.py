@@ -69,9 +69,9 @@ def error_report(logs: DataFrame, key: str) -> DataFrame:
     stats = error_stats(logs, [key]).filter(F.col("errors") > 0)
     alerts = logs.filter(is_error()).groupBy(key).agg(
         F.expr("listagg(alert, '\\n') WITHIN GROUP (ORDER BY log_id)").alias("alerts"))
-    # format_string renders NULL as text, so the missing mean is handled before formatting.
-    mean_text = F.when(F.col("mean_duration_ms").isNull(), F.lit("None")).otherwise(
-        F.format_string("%.2f", F.col("mean_duration_ms")))
+    # Two decimals rounded half-to-even on the double's exact value (as Python prints it);
+    # the pattern has no grouping, and a missing mean prints as None.
+    mean_text = F.coalesce(F.expr("format_number(mean_duration_ms, '0.00')"), F.lit("None"))
     report = F.concat(
         F.lit(REPORT_HEADER), F.col("alerts"),
         F.lit("\n\nESTADISTICAS:\nTotal de errores: "), F.col("errors").cast("string"),

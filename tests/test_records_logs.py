@@ -77,9 +77,12 @@ def test_report_day_without_durations(spark):
     # Made-up log rows: one day with a timed error, one with only an untimed error.
     rows = [(1, "2026-01-01 10:00:00", "/a", 500, 120, 1), (2, "2026-01-01 11:00:00", "/b", 200, 10, 1),
             (3, "2026-01-02 09:00:00", "/c", 404, None, 2)]
+    # A third day of eight errors lasting 1, 0, ..., 0 ms: a mean of exactly 0.125 rounds to even.
+    rows += [(10 + i, f"2026-01-03 08:0{i}:00", "/d", 500, 1 if i == 0 else 0, 3) for i in range(8)]
     logs = spark.createDataFrame(rows, "log_id bigint, ts string, endpoint string, status int, duration_ms int, "
                                        "user_id bigint").withColumn("day", F.to_date("ts"))
     got = {str(r["day"]): r["report"] for r in error_report(logs.withColumn("alert", alert_line()), "day").collect()}
     assert got["2026-01-02"].endswith("Total de errores: 1\nDuracion promedio: None\nEndpoint mas lento: None\n")
     assert "Duracion promedio: 120.00\nEndpoint mas lento: /a\n" in got["2026-01-01"]
     assert "[ALERTA] 2026-01-02 09:00:00 | status 404 | /c | Nonems" in got["2026-01-02"]
+    assert "Total de errores: 8\nDuracion promedio: 0.12\n" in got["2026-01-03"]
