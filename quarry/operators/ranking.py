@@ -70,6 +70,50 @@ def positions_within_groups(
     return cold.withColumn(name, F.col(name).cast("int")).unionByName(hot_ranked)
 
 
+def running_max_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    hot_group_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name`` = the largest ``value`` of the group's rows up to this one in ``order``.
+
+    Small groups use one running window.  Hot groups are range-partitioned on (keys, order): each
+    slice takes its own running maximum, and the maximum of the earlier slices of the same group
+    (one row per slice, broadcast) is carried in.  NULL values are ignored.
+    """
+    keys = list(keys)
+
+    def running(*part):
+        return Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.filter(F.col("_rows") > hot_group_rows).select(*keys)
+    if hot.isEmpty():
+        return df.withColumn(name, F.max(value).over(running(*keys)))
+    hot_b = F.broadcast(hot)
+    cold = df.join(hot_b, _null_safe_on(df, hot_b, keys), "left_anti").withColumn(
+        name, F.max(value).over(running(*keys)))
+
+    hot_rows = df.join(hot_b, _null_safe_on(df, hot_b, keys), "left_semi")
+    sliced = hot_rows.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(
+        "_slice", F.spark_partition_id())
+    local = sliced.withColumn("_local", F.max(value).over(running("_slice", *keys)))
+    maxima = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias("_m"))
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry_b = F.broadcast(maxima.withColumn("_carry", F.max("_m").over(before)).drop("_m"))
+    cond = _null_safe_on(local, carry_b, keys) & (local["_slice"] == carry_b["_slice"])
+    hot_done = (
+        local.join(carry_b, cond)
+        .select(local["*"], carry_b["_carry"])
+        .withColumn(name, F.greatest("_local", "_carry"))
+        .drop("_slice", "_local", "_carry")
+    )
+    return cold.unionByName(hot_done)
+
+
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int,
                     name: str = "position") -> DataFrame:
     """At most ``n`` rows per group, ties cut by the order's last key.

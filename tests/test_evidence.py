@@ -249,3 +249,50 @@ def test_rank_matches_replay(spark):
     hits = spark.createDataFrame(full, TABLE_SCHEMAS["search_hits"])
     got = sorted(tuple(r) for r in rank_results(hits).collect())
     assert len(got) == 6 + 6 + 1 and got == _replay_rank(rows, trust_of)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_cache_lookup_with_hot_keys(spark, request, which):
+    """Every key treated as hot (split over range slices) gives the same lookups as the SQL."""
+    from quarry.operators.evidence import fresh_results
+    from quarry.sources.tables import read_table
+
+    def query(s, data_dir):
+        hits = read_table(s, data_dir, "search_hits", ["run_id", "query_pos", "query", "collected_at"])
+        return fresh_results(hits, hot_key_rows=0)
+
+    check_against_sql(spark, request.getfixturevalue(which), query, evidence.SEARCH_CACHE_LOOKUP_SQL, "hot keys")
+
+
+def test_running_max_hot_groups_match_plain_window(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.ranking import running_max_within_groups
+
+    # Made-up rows: one group holding most rows, a NULL key, NULL values and tied order values.
+    rows = [("a", i // 3, None if i % 4 == 0 else (i * 37) % 101) for i in range(300)]
+    rows += [(None, i, i) for i in range(5)] + [("b", 1, None), ("b", 2, 5), ("c", 0, None)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(7)
+    order = [F.col("t"), F.col("v").asc_nulls_first()]
+    plain = running_max_within_groups(df, ["k"], order, "v", "m")
+    split = running_max_within_groups(df, ["k"], order, "v", "m", hot_group_rows=2)
+    want = {}
+    for k in {r[0] for r in rows}:
+        best = None
+        for _, t, v in sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], -1 if r[2] is None else r[2])):
+            best = v if best is None else (best if v is None else max(best, v))
+            want.setdefault(k, []).append((t, v, best))
+    # Keep every range slice, so maxima are really carried from one slice to the next.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        slices = df.filter("k = 'a'").repartitionByRange("k", *order).select(F.spark_partition_id()).distinct().count()
+        for got in (plain, split):
+            have = {}
+            for r in got.collect():
+                have.setdefault(r["k"], []).append((r["t"], r["v"], r["m"]))
+            assert {k: sorted(v, key=repr) for k, v in have.items()} == {
+                k: sorted(v, key=repr) for k, v in want.items()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert slices > 1
