@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
+
 # Groups above this many rows are numbered with range partitioning instead of one window task.
 HOT_GROUP_ROWS = 1_000_000
 
@@ -23,6 +25,23 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _range_slices(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Hot rows range-partitioned on (keys, order) over the session's shuffle partitions, with
+    ``_slice`` = the partition of each row, materialised once.
+
+    The slices are read twice (rows numbered or scanned per slice, and one summary row per
+    slice).  Two reads of an unmaterialised range repartition are planned as two exchanges that
+    each sample their own range bounds, so a row could land in different slices in the two
+    reads.  A reliable checkpoint (in the session's checkpoint folder) fixes every row's slice.
+    """
+    spark = hot_rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = hot_rows.repartitionByRange(slices, *[F.col(k) for k in keys], *order).withColumn(
+        "_slice", F.spark_partition_id())
+    return sliced.checkpoint(eager=True)
+
+
 def positions_within_groups(
     df: DataFrame,
     keys: Sequence[str],
@@ -50,9 +69,7 @@ def positions_within_groups(
     cold = cold_rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
     hot_rows = df.join(hot_b, _null_safe_on(df, hot_b, keys), "left_semi")
-    sliced = hot_rows.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
+    sliced = _range_slices(hot_rows, keys, order)
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
     )
@@ -98,8 +115,7 @@ def running_max_within_groups(
         name, F.max(value).over(running(*keys)))
 
     hot_rows = df.join(hot_b, _null_safe_on(df, hot_b, keys), "left_semi")
-    sliced = hot_rows.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn(
-        "_slice", F.spark_partition_id())
+    sliced = _range_slices(hot_rows, keys, order)
     local = sliced.withColumn("_local", F.max(value).over(running("_slice", *keys)))
     maxima = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias("_m"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

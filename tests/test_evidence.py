@@ -296,3 +296,22 @@ def test_running_max_hot_groups_match_plain_window(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
     assert slices > 1
+
+
+def test_hot_group_positions_on_sampled_ranges(spark):
+    """Enough rows that range bounds are sampled, plus a payload column the slice sizes do not
+    read: hot-group positions must still equal one plain window."""
+    from pyspark.sql import functions as F
+
+    from quarry.operators.ranking import positions_within_groups
+
+    # Made-up rows: three groups, a pseudo-random order value and a text payload.
+    rows = [(i % 3, (i * 7919) % 10007, i, f"payload-{i}") for i in range(60000)]
+    df = spark.createDataFrame(rows, "k int, v int, id int, payload string").repartition(6).cache()
+    order = [F.col("v"), F.col("id")]
+    split = positions_within_groups(df, ["k"], order, "pos", hot_group_rows=100).select("id", "pos")
+    plain = positions_within_groups(df, ["k"], order, "pos").select("id", "pos")
+    try:
+        assert split.exceptAll(plain).count() == 0 and split.count() == 60000
+    finally:
+        df.unpersist()
