@@ -217,19 +217,20 @@ def evidence_pack_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only hits of the queries kept by query preparation take part; encyclopedia hits chosen by
     the merge pass the block filter untouched.  Every step is one pass over the previous step's
-    output (windows per query or run, no joins back onto the same input).  Two intermediate
-    results are materialised with a reliable checkpoint (in the session's checkpoint folder):
-    the ranked sources chosen per run, which two later steps read, and the cleaned text of the
-    latest fetch of each URL they need (the only Python step of the job); a lost executor
-    re-reads them instead of redoing the work.
+    output, with per-query flags from partial aggregations and map-side top-n limits.  Steps that
+    read their input more than once get it materialised with a reliable checkpoint (in the
+    session's checkpoint folder), so plans stay small and a lost executor re-reads a step's input
+    instead of redoing the steps before it: the hits of the kept queries, the merged candidates,
+    the ranked sources chosen per run, and the cleaned text of the latest fetch of each URL they
+    need (the only Python step of the job).
     """
     ensure_checkpoint_dir(spark)
     runs = runs_once(spark, data_dir, ("run_id", "task", "plan"))
     kept_queries = prepare_queries(runs).select("run_id", "query_pos")
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "query_pos", "query", "engine", "rank", "url", "title",
                                    "snippet", "published"])
-    hits = hits.join(kept_queries, ["run_id", "query_pos"], "left_semi")
-    candidates = merge_results(hits, keep_columns=True).drop("position")
+    hits = hits.join(kept_queries, ["run_id", "query_pos"], "left_semi").checkpoint()
+    candidates = merge_results(hits, numbered=False).checkpoint()
     selected = filter_results(candidates, keep_columns=True,
                               exempt=F.col("engine") == "encyclopedia").drop("kept_by_fallback")
     top = rank_results(first_per_url(selected), keep_columns=True)
