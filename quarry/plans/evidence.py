@@ -179,7 +179,7 @@ def evidence_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_results_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relevance score of every hit for its run's queries; top six per run, ties by arrival."""
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "query", "url", "title", "snippet"])
-    return rank_results(hits)
+    return rank_results(hits, spark.read.parquet(f"{data_dir}/rank_rules.parquet"))
 
 
 def search_cache_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,14 +226,13 @@ def evidence_pack_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     runs = runs_once(spark, data_dir, ("run_id", "task", "plan"))
-    kept_queries = prepare_queries(runs).select("run_id", "query_pos")
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "query_pos", "query", "engine", "rank", "url", "title",
                                    "snippet", "published"])
-    hits = hits.join(kept_queries, ["run_id", "query_pos"], "left_semi").checkpoint()
+    hits = hits.checkpoint()
     candidates = merge_results(hits, numbered=False).checkpoint()
     selected = filter_results(candidates, keep_columns=True,
                               exempt=F.col("engine") == "encyclopedia").drop("kept_by_fallback")
-    top = rank_results(first_per_url(selected), keep_columns=True)
+    top = rank_results(first_per_url(selected), spark.read.parquet(f"{data_dir}/rank_rules.parquet"), keep_columns=True)
     chosen = top.select("hit_id", "run_id", "url", "title", "snippet", "published").checkpoint()
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
     needed = pages.join(chosen.select("url").distinct(), "url", "left_semi")

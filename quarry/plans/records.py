@@ -90,13 +90,12 @@ def people_csv_validate(spark: SparkSession, data_dir: str, out_dir: str | None
     """Validate uploaded people CSV lines; write good rows and rejected lines as one version.
 
     Both tables land in the same committed version of the job's table store, so a reader never
-    sees good rows without their rejects.  Rerunning over an input already validated reuses the
-    committed version.
+    sees good rows without their rejects.  Each run validates the whole input anew, so files
+    added since the last run appear.
     """
     store = TableStore(spark, out_dir or work_root(spark, "people_csv_validate", data_dir))
-    if not (store.has("people") and store.has("people_rejects")):
-        good, rejected = people_lines_split(spark, data_dir)
-        store.commit({"people": good, "people_rejects": rejected})
+    good, rejected = people_lines_split(spark, data_dir)
+    store.commit({"people": good, "people_rejects": rejected})
     return store.read("people")
 
 

@@ -179,76 +179,26 @@ def test_attach_order_and_pack_match_replay(spark, request, which):
 
 # -- relevance ranking against a plain-Python replay of the score --------------------------------
 
-def _replay_rank(rows, trust_of, k=6):
-    from quarry.operators.evidence import BLOCKED_TERMS, SOCIAL_FRAGMENTS, RelevanceRules
 
-    rules = RelevanceRules()
-    by_run = {}
-    for r in rows:
-        by_run.setdefault(r["run_id"], []).append(r)
-    out = []
-    for run, hits in by_run.items():
-        terms = {w for h in hits for w in re.findall(r"\w+", (h["query"] or "").lower())}
-        useful = [t for t in terms if len(t) > 3 and t not in rules.stop_terms]
-        years = [t for t in terms if re.fullmatch(r"[0-9]{4}", t)]
-        scored = []
-        for h in hits:
-            if not h["url"]:
-                continue
-            url = h["url"].lower()
-            text = " ".join([(h["title"] or "").lower(), (h["snippet"] or "").lower(), url])
-            domain = trust_of[h["url"]][0]
-            s = trust_of[h["url"]][1] * rules.trust_weight + rules.term_points * sum(t in text for t in useful)
-            s += rules.region_points if any(w in text for w in rules.region_words) else 0
-            s += rules.regional_suffix_points if domain.endswith(".co") else 0
-            s += 0 if not years else (rules.year_match_points if any(y in text for y in years)
-                                      else rules.year_miss_points)
-            s += rules.social_points if any(f in url for f in SOCIAL_FRAGMENTS) else 0
-            s += rules.blocked_points if any(t in text for t in BLOCKED_TERMS) else 0
-            scored.append((-s, h["hit_id"], h["url"], s))
-        for pos, (_, hit_id, url, s) in enumerate(sorted(scored)[:k], start=1):
-            out.append((run, pos, hit_id, url, float(s)))
-    return sorted(out)
-
-
-def test_rank_matches_replay(spark):
+def test_ranking_adds_query_words_and_rules(spark):
     from quarry.operators.evidence import rank_results
-    from quarry.sources.schemas import TABLE_SCHEMAS
-
-    # Made-up search hits.  Each URL maps to (domain, trust) as the domain rules give them.
-    trust_of = {
-        "https://www.estadisticas.gov/ipc": ("estadisticas.gov", 3),
-        "https://diario.com.co/economia": ("diario.com.co", 2),
-        "https://blog.example.com/cafe": ("blog.example.com", 1),
-        "https://chirper.social/u/1": ("chirper.social", 0),
-        "http://Apuestas.Example.org/casino": ("apuestas.example.org", 1),
-    }
-    urls = list(trust_of)
-    rows = []
-    hit = 0
-    # Run 1: its terms come from two different queries; one hit has no URL, one an empty URL.
-    for q, title in [("Inflación Colombia 2024", "Inflación de 2024 en Colombia"),
-                     ("precio del café", "El precio del café sube"),
-                     (None, "casino online"), ("precio del café", "")]:
-        for u in urls:
-            hit += 1
-            rows.append(dict(hit_id=hit, run_id=1, query_pos=0, query=q, engine="primary", rank=hit, url=u,
-                             title=title, snippet="datos de inflación" if hit % 3 else None))
-    rows.append(dict(hit_id=100, run_id=1, query_pos=1, query="cual mejor", engine="primary", rank=1, url=None,
-                     title="x", snippet="y"))
-    rows.append(dict(hit_id=101, run_id=1, query_pos=1, query="cual mejor", engine="primary", rank=2, url="",
-                     title="x", snippet="y"))
-    # Run 2: many hits with equal scores, so ties fall to the smaller hit_id.
-    for i in range(40):
-        rows.append(dict(hit_id=200 + (i * 7) % 40, run_id=2, query_pos=0, query="mercado laboral", engine="fallback",
-                         rank=i, url=urls[i % len(urls)], title="mercado" if i % 2 else "laboral", snippet=None))
-    # Run 3: a query with no useful words and no years.
-    rows.append(dict(hit_id=300, run_id=3, query_pos=0, query="¿qué es?", engine="primary", rank=1, url=urls[0],
-                     title=None, snippet=None))
-    full = [dict(r, published=None, source="live", unresponsive_engines=None, collected_at=None) for r in rows]
-    hits = spark.createDataFrame(full, TABLE_SCHEMAS["search_hits"])
-    got = sorted(tuple(r) for r in rank_results(hits).collect())
-    assert len(got) == 6 + 6 + 1 and got == _replay_rank(rows, trust_of)
+
+    # Made-up hits and rules.
+    rules = spark.createDataFrame([("stop", ["The"], None), ("text", ["Jazz"], 5), ("url", ["/ad/"], -50), ("domain", [".org"], 3)],
+                                  "kind string, terms array<string>, points int")
+    hits = spark.createDataFrame([
+        (1, 1, "the best song", "http://a.com/x", "The song", "best"), (2, 1, None, "http://b.org/x", "jazz", None),
+        (3, 1, "song", "http://a.com/ad/1", "song jazz", ""), (4, 1, "song", None, "song", ""), (5, 1, "x", "http://c.com", None, None),
+        (6, None, "song", "http://c.com", "song", None)], "hit_id long, run_id long, query string, url string, title string, snippet string")
+    got = sorted((r.run_id or 0, r.position, r.hit_id, r.score) for r in rank_results(hits, rules, k=3).collect())
+    assert got == [(0, 1, 6, 1.0), (1, 1, 2, 8.0), (1, 2, 1, 2.0), (1, 3, 5, 0.0)]
+
+
+def test_reply_values_are_typed():
+    from quarry.functions.json_text import citation_list, confidence
+
+    assert [confidence(v) for v in (True, "nan", "1_0", " 0.5 ", 1, None, [1], "1e999")] == [0, 0, 0, 0.5, 1, 0, 0, 0]
+    assert citation_list(" a ") == ["a"] and citation_list([None, "", 2]) == ["2"] and citation_list(None) == []
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])

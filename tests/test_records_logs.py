@@ -38,9 +38,17 @@ def test_people_validate_writes_both_tables(spark, request, which, scratch_dir):
     headers = lines.filter("line_no = 1").count()
     rejects = spark.read.parquet(f"{scratch_dir}/v000001/people_rejects").count()
     assert good.count() + rejects + headers == lines.count()
-    # A rerun reuses the committed version instead of writing another.
-    records.people_csv_validate(spark, data, out_dir=scratch_dir)
-    assert not os.path.exists(f"{scratch_dir}/v000002")
+
+
+def test_people_validate_sees_files_added_later(spark, scratch_dir):
+    # Made-up upload lines.
+    def add(file_id, name):
+        rows = [(file_id, 1, "name,age,city"), (file_id, 2, f"{name},30,Lima")]
+        spark.createDataFrame(rows, "file_id long, line_no int, line string").write.mode("append").parquet(f"{scratch_dir}/in/people_lines.parquet")
+        return sorted(r.name for r in records.people_csv_validate(spark, f"{scratch_dir}/in", out_dir=f"{scratch_dir}/out").collect())
+
+    assert add(1, "Ana") == ["Ana"]
+    assert add(2, "Luz") == ["Ana", "Luz"]
 
 
 def test_report_matches_sql_and_is_saved(spark, mid_dir, scratch_dir):
