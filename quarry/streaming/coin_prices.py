@@ -19,14 +19,12 @@ from quarry.sources.store import TableStore
 
 
 def run_price_stream(spark: SparkSession, source: str, work_dir: str, schema: str, order, tracked,
-                     max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
-    """Consume every staged file of folder ``source`` (matching ``file_glob``) now, then stop."""
+                     max_files_per_trigger: int | None = None) -> None:
+    """Consume every staged file of ``source`` (a folder or a path pattern) now, then stop."""
     store = TableStore(spark, f"{work_dir}/table")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

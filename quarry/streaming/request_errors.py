@@ -28,13 +28,11 @@ def _errors_by_day_endpoint(batch: DataFrame) -> DataFrame:
 
 
 def run_error_count_stream(spark: SparkSession, source: str, work_dir: str,
-                           max_files_per_trigger: int | None = None, file_glob: str | None = None) -> None:
-    """Consume every file of folder ``source`` (matching ``file_glob``) available now, then stop."""
+                           max_files_per_trigger: int | None = None) -> None:
+    """Consume every file of ``source`` (a folder or a path pattern) available now, then stop."""
     reader = spark.readStream.schema(REQUEST_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source)
 
     def write_part(batch: DataFrame, batch_id: int) -> None:

@@ -59,6 +59,18 @@ def test_price_stream_in_arrival_order_equals_ordered_upsert(spark, mid_dir, scr
     assert_same_rows(rows_of_spark(cur), rows_of_duck(duck(mid_dir), coins.COIN_CURRENT_UPSERT_SQL))
 
 
+def test_registered_streams_read_tables_of_part_files(spark, mid_dir, scratch_dir):
+    """New part files are taken up at the next run; both queries end with the whole tables."""
+    jobs = [(streams.request_error_stream_counts, "request_log", "log_id", streams.REQUEST_ERROR_STREAM_COUNTS_SQL),
+            (streams.coin_feed_stream_upsert, "coin_feed", "staged_at", coins.COIN_CURRENT_UPSERT_SQL)]
+    for query, table, column, sql in jobs:
+        rows = spark.read.parquet(f"{mid_dir}/{table}.parquet")
+        for first, last in ((1, 2), (3, 4)):
+            _arrive(rows, column, 4, f"{scratch_dir}/{table}.parquet", first, last)
+            got = query(spark, scratch_dir, work_dir=f"{scratch_dir}/work-{table}")
+        assert_same_rows(rows_of_spark(got), rows_of_duck(duck(mid_dir), sql))
+
+
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
 def test_registered_price_stream(spark, request, which, scratch_dir):
     data = request.getfixturevalue(which)
