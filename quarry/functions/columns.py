@@ -23,7 +23,7 @@ def money(col: str | Column) -> Column:
 # An amount held as text is valid when, after trimming ASCII spaces, it is an optional minus,
 # ASCII digits and an optional fraction.  Everything else (thousand separators, decimal commas,
 # currency signs, exponents, NaN, underscores, other digit scripts) is not a number here.
-VALID_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+VALID_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def valid_amount(col: str | Column, scale: int = 2) -> Column:
@@ -46,9 +46,9 @@ def half_up(col: Column, places: int, as_type: str) -> Column:
 # string-to-timestamp cast, which rejects impossible dates and times; nothing throws per row.
 _DIGITS_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DIGITS_TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-LOG_TIME_SPACE = f"^{_DIGITS_DATE} {_DIGITS_TIME}$"            # yyyy-MM-dd HH:mm:ss
-LOG_TIME_ISO_Z = f"^{_DIGITS_DATE}T{_DIGITS_TIME}Z$"          # yyyy-MM-ddTHH:mm:ssZ
-EXPORT_TIME = f"^{_DIGITS_DATE}T{_DIGITS_TIME}[.][0-9]{{3}}[+-][0-9]{{4}}$"  # ...SSS+hhmm
+LOG_TIME_SPACE = rf"^{_DIGITS_DATE} {_DIGITS_TIME}\z"            # yyyy-MM-dd HH:mm:ss
+LOG_TIME_ISO_Z = rf"^{_DIGITS_DATE}T{_DIGITS_TIME}Z\z"          # yyyy-MM-ddTHH:mm:ssZ
+EXPORT_TIME = rf"^{_DIGITS_DATE}T{_DIGITS_TIME}[.][0-9]{{3}}[+-][0-9]{{4}}\z"  # ...SSS+hhmm
 
 
 def parse_wall_clock(col: str | Column) -> Column:
@@ -90,7 +90,7 @@ def date_key(date_col: Column) -> Column:
 def _latin_fold_table() -> tuple[str, str]:
     """Accented Latin letters and their base letters, derived from Unicode decomposition."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -103,9 +103,12 @@ _FOLD_FROM, _FOLD_TO = _latin_fold_table()
 
 
 def fold_accents(col: str | Column) -> Column:
-    """Remove accents from Latin letters (á -> a, ñ -> n, ß -> ss) and lower-case."""
+    """Remove accents from Latin letters (á -> a, ñ -> n, ß -> ss) and lower-case.
+
+    An accent may be part of the letter or a combining mark after it.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    folded = F.translate(c, _FOLD_FROM, _FOLD_TO)
+    folded = F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"\p{Mn}+", "")
     folded = F.replace(F.replace(folded, F.lit("ß"), F.lit("ss")), F.lit("ẞ"), F.lit("ss"))
     return F.lower(folded)
 

@@ -22,7 +22,10 @@ from pyspark.sql.types import StringType
 # Elements whose whole content is dropped before tags are stripped.
 NON_CONTENT_TAGS = ("script", "style", "noscript", "nav", "footer", "aside", "form", "iframe")
 
-_ELEMENT_TAG = re.compile(r"<(/?)(" + "|".join(NON_CONTENT_TAGS) + r")\b[^>]*>", re.IGNORECASE)
+# Of these, the ones that a slash before '>' does not close: their content follows all the same.
+RAW_TEXT_TAGS = ("script", "style", "noscript", "iframe")
+
+_ELEMENT_TAG = re.compile(r"<(/?)(" + "|".join(NON_CONTENT_TAGS) + r")(?=[\s/>])[^>]*>", re.IGNORECASE)
 _ANY_TAG = re.compile(r"<[^>]*>")
 
 
@@ -31,7 +34,8 @@ def drop_elements(body: str) -> str:
 
     Inside an open element only tags of its own name count, so markup such as ``</p>`` in a
     script never ends it, and nested same-name elements go with the outermost.  An element that
-    is never closed runs to the end of the body.
+    is never closed runs to the end of the body.  A tag such as ``<form/>`` is an element of its
+    own without content.
     """
     out = []
     pos = 0
@@ -39,15 +43,17 @@ def drop_elements(body: str) -> str:
     depth = 0
     for m in _ELEMENT_TAG.finditer(body):
         closing, name = m.group(1) == "/", m.group(2).lower()
+        without_content = m.group(0).endswith("/>") and not closing
         if open_name is None:
             if closing:
                 continue
             out.append(body[pos:m.start()])
-            open_name, depth = name, 1
-            if m.group(0).endswith("/>"):
-                open_name, pos = None, m.end()
+            if without_content and name not in RAW_TEXT_TAGS:
+                pos = m.end()
+            else:
+                open_name, depth = name, 1
             continue
-        if name != open_name:
+        if name != open_name or without_content:
             continue
         depth += -1 if closing else 1
         if depth == 0:
@@ -75,4 +81,6 @@ def _html_to_text_udf(bodies: pd.Series) -> pd.Series:
 def page_body_text(body: Column, content_type: Column) -> Column:
     """HTML bodies reduced to text; other bodies unchanged.  NULL stays NULL."""
     is_html = F.lower(F.coalesce(content_type, F.lit(""))).startswith("text/html")
-    return F.when(body.isNull(), F.lit(None).cast("string")).when(is_html, _html_to_text_udf(body)).otherwise(body)
+    # Both branches of a condition that holds a Python function are evaluated, so other bodies are
+    # blanked out before they would be sent to Python.
+    return F.when(is_html, _html_to_text_udf(F.when(is_html, body))).otherwise(body)

@@ -106,6 +106,9 @@ def test_html_rules_on_made_up_pages():
     assert html_to_text("<ASIDE>x<aside>y</aside>z</Aside>k") == "k"
     assert html_to_text("a &amp; &eacute;&#233;&#xE9; <b>b</b>") == "a & ééé b"
     assert html_to_text("keep<nav>never closed <p>x</p>") == "keep"
+    assert html_to_text("a<script src='x'/>code()</script>b") == "ab"
+    assert html_to_text("a<nav-item>menu</nav-item>b") == "amenub"
+    assert html_to_text("a<form>x<form/>y</form>b<form/>c") == "abc"
     assert html.unescape("&nbsp;") == "\xa0"
 
 
