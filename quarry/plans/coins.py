@@ -1,8 +1,8 @@
 """Price warehouse: staged market-price files -> current prices -> calendar, coin dimension,
 type-2 coin history, daily price facts -> star query.
 
-``refresh_price_warehouse`` applies every staged file not applied before and publishes all
-tables as one committed version of the warehouse store:
+``refresh_price_warehouse`` applies every staged file that is new or holds more records than
+before, and publishes all tables as one committed version of the warehouse store:
 
 * ``current``      -- current-state coin table (null-safe upsert; associative merge state)
 * ``daily_attrs``  -- per (coin, day) last name and symbol, the input of the type-2 history
@@ -12,11 +12,12 @@ tables as one committed version of the warehouse store:
 * ``coin_history`` -- type-2 history of name and symbol; keys kept per (coin, valid_from)
 * ``facts``        -- daily price facts keyed by coin_key and date_key, partitioned by date_key
 * ``rejects``      -- grains the fact load cannot key
-* ``applied_files``-- fetch ids already applied, so a rerun or a re-staged file changes nothing
+* ``applied_files``-- fetch ids already applied with their record counts, so a rerun changes nothing
 
 and appends the classified records (``staged``), the records without a coin id
 (``quarantine``) and per-file ``load_counts``.  All state tables are merges keyed by coin or
 (coin, day), so applying new files later gives the same tables as applying everything at once.
+A file that grew is applied and appended again in whole.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from quarry.operators.warehouse import (
     date_dimension,
     foreign_key_violations,
     key_violations,
+    latest_per_grain,
     load_counts,
     load_dimension,
     merge_state,
@@ -58,7 +60,7 @@ def current_tracked() -> dict:
 HISTORY_ATTRIBUTES = ("name", "symbol")
 CALENDAR_START, CALENDAR_END = "2026-01-01", "2027-12-31"
 STALENESS_AS_OF = "2026-07-01 00:00:00"
-STORE_LAYOUT = "warehouse-v1"
+STORE_LAYOUT = "warehouse-v2"
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,17 +75,11 @@ def _history_input(records: DataFrame) -> DataFrame:
     return records.withColumn("symbol", F.lower("symbol")).withColumn("day", F.to_date("fetched_at"))
 
 
-def _merge_grains(previous: DataFrame | None, records: DataFrame) -> DataFrame:
+def _grains(feed: DataFrame) -> DataFrame:
     """Per (coin, day): last price by record order and the number of priced records."""
-    priced = records.filter(F.col("coin_id").isNotNull() & F.col("current_price").isNotNull()).withColumn(
+    priced = feed.filter(F.col("coin_id").isNotNull() & F.col("current_price").isNotNull()).withColumn(
         "day", F.to_date("fetched_at"))
-    cand = upsert_candidates(priced, ["coin_id", "day"], {"current_price": {}}, RECORD_ORDER).withColumn(
-        "records", F.lit(1).cast("bigint"))
-    rows = cand if previous is None else previous.unionByName(cand)
-    ord_col = "_current_price_ord"
-    return rows.groupBy("coin_id", "day").agg(
-        F.max_by("current_price", ord_col).alias("current_price"), F.max(ord_col).alias(ord_col),
-        F.sum("records").alias("records"))
+    return latest_per_grain(priced, ["coin_id", "day"], "current_price", RECORD_ORDER)
 
 
 def _history_with_keys(previous: DataFrame | None, versions: DataFrame) -> DataFrame:
@@ -98,9 +94,16 @@ def _history_with_keys(previous: DataFrame | None, versions: DataFrame) -> DataF
 
 
 def refresh_price_warehouse(spark: SparkSession, feed: DataFrame, store: TableStore) -> int | None:
-    """Apply staged files not applied yet; return the new version, or None when up to date."""
-    applied = store.read("applied_files")
-    new = feed if applied is None else feed.join(applied, "fetch_id", "left_anti")
+    """Apply staged files that are new or have grown; return the new version, or None when up to date.
+
+    ``feed`` holds all records staged so far.
+    """
+    delivered = feed.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
+    applied, new = store.read("applied_files"), feed
+    if applied is not None:
+        same = delivered["fetch_id"].eqNullSafe(applied["fetch_id"]) & (delivered["records"] == applied["records"])
+        changed = delivered.join(applied, same, "left_anti").select(F.col("fetch_id").alias("_changed"))
+        new = feed.join(changed, F.col("fetch_id").eqNullSafe(F.col("_changed")), "left_semi")
     if new.isEmpty():
         return None
 
@@ -112,9 +115,6 @@ def refresh_price_warehouse(spark: SparkSession, feed: DataFrame, store: TableSt
     prev_daily = store.read("daily_attrs")
     daily = merge_state(attr_cand if prev_daily is None else prev_daily.unionByName(attr_cand),
                         ["coin_id", "day"], attr_tracked)
-    grains = _merge_grains(store.read("grains"), new)
-    fresh_files = new.select("fetch_id").distinct()
-    applied_next = fresh_files if applied is None else applied.unionByName(fresh_files).distinct()
     previous_dim = store.read("dim_coins")
     previous_history = store.read("coin_history")
 
@@ -125,8 +125,8 @@ def refresh_price_warehouse(spark: SparkSession, feed: DataFrame, store: TableSt
         store.append(version, name, df)
     # Merged state first; the tables derived from it read it back from this version, so no
     # merge is computed twice.
-    for name, df in {"current": current, "daily_attrs": daily, "grains": grains,
-                     "applied_files": applied_next,
+    for name, df in {"current": current, "daily_attrs": daily, "grains": _grains(feed),
+                     "applied_files": delivered,
                      "dim_dates": date_dimension(spark, CALENDAR_START, CALENDAR_END)}.items():
         store.write(version, name, df)
     current_now = store.read("current", version)
@@ -294,13 +294,13 @@ def coin_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coin_price_star_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fact with its coin's name and the calendar's weekday name."""
+    """Each fact with its coin's current name and the calendar's weekday name."""
     store = _warehouse(spark, data_dir)
     facts = store.read("facts")
-    coins = store.read("dim_coins").select("coin_key", "name")
+    coins = store.read("current").select("coin_id", "name")
     # The calendar has a fixed 730 rows, so broadcasting it is bounded.
     dates = F.broadcast(store.read("dim_dates").select("date_key", "day_of_week"))
-    star = facts.join(coins, "coin_key").join(dates, "date_key")
+    star = facts.join(coins, "coin_id").join(dates, "date_key")
     return star.select("coin_id", F.col("date_key").cast("int"), "name", "day_of_week", "price_usd")
 
 

@@ -103,6 +103,29 @@ def test_files_applied_in_two_halves_equal_one_load(spark, mid_dir, scratch_dir)
     assert hist(store) == hist(whole)
 
 
+def test_more_records_of_a_known_file_are_applied(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.store import TableStore
+
+    feed = coins.read_feed(spark, odd_dir)
+    known = feed.where("coin_id is not null and current_price is not null").orderBy(F.desc("fetched_at")).limit(1)
+    # Made up for the test: a further coin, a new name and a repeated row, all in a file delivered before.
+    later = (known.withColumn("coin_id", F.lit("made-up-coin")).union(known)
+             .union(known.withColumn("seq", F.col("seq") + 100000).withColumn("name", F.lit("Made-up name"))))
+    feed.union(later).write.parquet(f"{scratch_dir}/coin_feed.parquet")
+    whole = coins.read_feed(spark, scratch_dir)
+    twice, once = TableStore(spark, f"{scratch_dir}/twice"), TableStore(spark, f"{scratch_dir}/once")
+    coins.refresh_price_warehouse(spark, feed, twice)
+    coins.refresh_price_warehouse(spark, whole, twice)
+    coins.refresh_price_warehouse(spark, whole, once)
+    for table in ("current", "grains", "daily_attrs", "rejects"):
+        assert sorted(map(str, twice.read(table).collect())) == sorted(map(str, once.read(table).collect())), table
+    names = {r["coin_id"]: r["name"] for r in twice.read("current").collect()}
+    assert "made-up-coin" in names and "Made-up name" in names.values()
+    assert coins.refresh_price_warehouse(spark, whole, twice) is None
+
+
 def test_star_query_and_reconciliation(spark, odd_dir):
     star = coins.price_warehouse_refresh(spark, odd_dir)
     facts = coins.coin_price_facts(spark, odd_dir)
