@@ -153,7 +153,7 @@ def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "url", "title", "snippet", "published"])
     with_fields = first_per_url(hits)
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
-    attached = attach_text(with_fields, latest_pages(clean_pages(pages)))
+    attached = attach_text(with_fields, clean_pages(latest_pages(pages)))
     return with_domain_trust(attached)
 
 
@@ -236,6 +236,6 @@ def evidence_pack_build(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = top.select("hit_id", "run_id", "url", "title", "snippet", "published").checkpoint()
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
     needed = pages.join(chosen.select("url").distinct(), "url", "left_semi")
-    page_text = latest_pages(clean_pages(needed)).checkpoint()
+    page_text = clean_pages(latest_pages(needed)).checkpoint()
     sources = with_domain_trust(attach_text(chosen, page_text))
     return pack_evidence(order_sources(sources), runs, PACK_DATE)
