@@ -128,6 +128,21 @@ def test_near_duplicates_share_a_class(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_edited_copies_are_one_group(spark):
+    # A made-up text and copies of it, each with two words changed, and one that differs only in case.
+    rng, texts = random.Random(8), [" ".join(BASE.split()[:100])]
+    for i in range(300):
+        words = BASE.split()[:100]
+        for at in rng.sample(range(100), 2):
+            words[at] = f"edit{i}"
+        texts.append(" ".join(words))
+    texts += [texts[1].upper(), texts[2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for block_texts in (2_000, 70):
+        rows = near_duplicates.near_duplicate_groups(docs, block_texts=block_texts).collect()
+        assert {r.class_id for r in rows} == {0}
+
+
 def test_repeated_windows_are_cut_once(docs, none):
     rows = {}
     for r in repeated_text.remove_repeated(docs).collect():
