@@ -128,7 +128,7 @@ def test_near_duplicates_share_a_class(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
-def test_edited_copies_are_one_group(spark):
+def test_edited_copies_are_one_group_with_all_links(spark):
     # A made-up text and copies of it, each with two words changed, and one that differs only in case.
     rng, texts = random.Random(8), [" ".join(BASE.split()[:100])]
     for i in range(300):
@@ -137,9 +137,13 @@ def test_edited_copies_are_one_group(spark):
             words[at] = f"edit{i}"
         texts.append(" ".join(words))
     texts += [texts[1].upper(), texts[2]]
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.lower().split() for t in texts)]
+    different = range(len(texts) - 1)
+    links = [sum(texts[j] != texts[i] and len(a & runs[j]) / len(a | runs[j]) >= 0.8 for j in different) for i, a in enumerate(runs)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     for block_texts in (2_000, 70):
         rows = near_duplicates.near_duplicate_groups(docs, block_texts=block_texts).collect()
+        assert {r.doc.id: r.n_links for r in rows} == dict(enumerate(links))
         assert {r.class_id for r in rows} == {0}
 
 
