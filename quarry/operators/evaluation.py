@@ -177,3 +177,40 @@ def latest_per(df: DataFrame, keys, order) -> DataFrame:
     """The row with the greatest ``order`` per key (one row per key)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+
+
+def check_grounding(answers: DataFrame, blocks: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each grounding rule per answer, the names of the failed rules, and a grounded flag.
+
+    ``answers`` has answer_id, exact, year, category, answer, citations, insufficient; ``blocks`` the
+    evidence shown for each answer_id (url, title, text); ``categories`` the terms that name a category
+    and the markers of texts about another one.  An exact answer must be sufficient, not blank and cite
+    evidence.  The year asked for must stand in the answer and in a block; a term of the category in
+    the answer and in a block without a marker.  Case does not matter.
+    """
+    lowered = lambda c: F.transform(F.coalesce(c, F.array().cast("array<string>")), lambda t: F.lower(t))
+    any_in = lambda text, needles: F.exists(needles, lambda t: F.coalesce(F.contains(text, t) & (t != ""), F.lit(False)))
+    named = categories.select("category", lowered(F.col("terms")).alias("_terms"), lowered(F.col("markers")).alias("_markers"))
+    asked = (answers.join(named, "category", "left").withColumn("_terms", lowered(F.col("_terms")))
+             .withColumn("_answer", F.lower(F.coalesce("answer", F.lit("")))))
+    block = F.lower(F.concat_ws("\n", "title", "url", "text"))
+    found = (blocks.select("answer_id", block.alias("_block")).join(asked.select("answer_id", "category", "year", "_terms", "_markers"), "answer_id")
+             .groupBy("answer_id", "category").agg(
+                 F.max(F.contains(F.col("_block"), F.col("year"))).alias("_year"),
+                 F.max(any_in(F.col("_block"), F.col("_terms")) & ~any_in(F.col("_block"), lowered(F.col("_markers")))).alias("_category"))
+             .withColumnsRenamed({"answer_id": "_id", "category": "_asked"}))
+    rows = asked.join(found, (F.col("answer_id") == F.col("_id")) & F.col("category").eqNullSafe(F.col("_asked")), "left")
+    exact, no_year, no_terms = F.col("exact"), F.col("year").isNull(), F.size("_terms") == 0
+    cited = F.exists(F.coalesce("citations", F.array().cast("array<string>")), lambda c: F.coalesce(trim_unicode(c) != "", F.lit(False)))
+    checks = {
+        "answer_present": ~exact | (~F.coalesce("insufficient", F.lit(False)) & (trim_unicode(F.col("_answer")) != "")),
+        "has_citations": ~exact | cited,
+        "year_in_answer": no_year | F.contains(F.col("_answer"), F.col("year")),
+        "year_in_evidence": no_year | F.coalesce("_year", F.lit(False)),
+        "category_in_answer": no_terms | any_in(F.col("_answer"), F.col("_terms")),
+        "category_in_evidence": no_terms | F.coalesce("_category", F.lit(False)),
+    }
+    checks = {name: F.coalesce(c, F.lit(False)) for name, c in checks.items()}
+    failed = F.array_compact(F.array(*[F.when(~c, F.lit(name)) for name, c in checks.items()]))
+    return rows.select("answer_id", "exact", "year", "category", *[c.alias(n) for n, c in checks.items()],
+                       failed.alias("failed_rules"), (F.size(failed) == 0).alias("grounded"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import trim_unicode
 from quarry.operators.evaluation import (
     attempt_seconds,
+    check_grounding,
     cut_attempt_errors,
     extract_answers,
     grade_outputs,
@@ -216,50 +217,31 @@ FROM r
 YEAR_PATTERN = r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
 
 
-def answer_grounding_check(spark: SparkSession, data_dir: str, category_terms=(), exclusion_markers=()) -> DataFrame:
-    """Grounding of each run's last executor answer in the run's evidence pack.
+def answer_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grounding of each run's last executor answer and of each recorded exact answer.
 
-    An exact answer (the run's plan kind is ``exact``, or its task names a year) must not be
-    insufficient or empty, must cite evidence, and the task's year must appear both in the
-    answer and in the evidence.  When category terms are given, one must appear in the answer
-    and in some evidence block that carries no exclusion marker.  Reports each rule and a
-    grounded flag.
+    A run's answer is exact when its plan kind is ``exact`` or its task names a year.  Its evidence is
+    the whole text of the run's sources with their dates, and it must fit every category that the task names; a task that
+    names several has a row for each.
     """
-    from quarry.plans.evidence import evidence_pack
+    from quarry.plans.evidence import sources_with_text
 
-    answers = latest_per(_executor_answers(spark, data_dir), ["run_id"], ["attempt", "reply_id"])
-    runs = _runs(spark, data_dir, ["run_id", "task", "plan"])
-    packs = evidence_pack(spark, data_dir).select("run_id", F.lower("pack").alias("_ev"))
-    rows = answers.join(runs, "run_id").join(packs, "run_id", "left")
-    year = F.regexp_extract(F.coalesce(F.col("task"), F.lit("")), YEAR_PATTERN, 1)
+    categories = read_table(spark, data_dir, "category_terms")
+    task = F.lower(F.coalesce("task", F.lit("")))
+    year = F.regexp_extract(task, YEAR_PATTERN, 1)
     year = F.when(year != "", year)
+    named = categories.select("category", F.explode("terms").alias("_term")).where("_term <> ''")
+    runs = _runs(spark, data_dir, ["run_id", "task", "plan"])
+    asked = runs.select("run_id", task.alias("_task")).join(named, F.contains(F.col("_task"), F.lower("_term"))).select("run_id", "category").distinct()
+    latest = latest_per(_executor_answers(spark, data_dir), ["run_id"], ["attempt", "reply_id"])
     exact = F.coalesce(F.col("plan.kind") == "exact", F.lit(False)) | year.isNotNull()
-    ev = F.coalesce(F.col("_ev"), F.lit(""))
-    answer = F.lower(F.coalesce(F.col("answer"), F.lit("")))
-    blocks = F.split(ev, r"\[s[0-9]+\]")
-    terms = [t.lower() for t in category_terms]
-    markers = [m.lower() for m in exclusion_markers]
-
-    def any_in(text, needles):
-        out = F.lit(False)
-        for n in needles:
-            out = out | F.contains(text, F.lit(n))
-        return out
-
-    if terms:
-        cat_answer = any_in(answer, terms)
-        cat_evidence = F.exists(blocks, lambda b: any_in(b, terms) & ~any_in(b, markers))
-    else:
-        cat_answer = cat_evidence = F.lit(True)
-    checks = {
-        "answer_present": ~exact | (~F.col("insufficient") & (trim_unicode(F.col("answer")) != "")),
-        "has_citations": ~exact | (F.size("citations") > 0),
-        "year_in_answer": ~exact | year.isNull() | F.contains(answer, F.coalesce(year, F.lit(""))),
-        "year_in_evidence": ~exact | year.isNull() | F.contains(ev, F.coalesce(year, F.lit(""))),
-        "category_in_answer": cat_answer,
-        "category_in_evidence": cat_evidence,
-    }
-    failed = F.array_compact(F.array(*[F.when(~c, F.lit(name)) for name, c in checks.items()]))
-    return rows.select("run_id", "reply_id", exact.alias("exact"), year.alias("year"),
-                       *[c.alias(n) for n, c in checks.items()], failed.alias("failed_rules"),
-                       (F.size(failed) == 0).alias("grounded"))
+    answers = latest.join(runs, "run_id").join(asked, "run_id", "left").select(
+        F.col("run_id").alias("answer_id"), "reply_id", exact.alias("exact"), year.alias("year"), "category", "answer", "citations", "insufficient")
+    sources = (sources_with_text(spark, data_dir, max_chars=None).withColumnRenamed("run_id", "answer_id")
+               .withColumn("text", F.concat_ws("\n", "published", "text")))
+    of_runs = (check_grounding(answers, sources, categories).join(answers.select("answer_id", "reply_id").distinct(), "answer_id")
+               .withColumnRenamed("answer_id", "run_id"))
+
+    recorded = read_table(spark, data_dir, "exact_answers").dropDuplicates(["answer_id"]).withColumn("exact", F.lit(True))
+    of_recorded = check_grounding(recorded, read_table(spark, data_dir, "answer_evidence"), categories)
+    return of_runs.unionByName(of_recorded, allowMissingColumns=True)

@@ -148,13 +148,17 @@ def page_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_pages(pages).select("page_id", "url", "text")
 
 
-def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated hits with their hit fields, page text, domain and trust."""
+def sources_with_text(spark: SparkSession, data_dir: str, max_chars: int | None = 1800) -> DataFrame:
+    """Deduplicated hits with their hit fields and page text, cut to ``max_chars`` characters (None keeps all)."""
     hits = _hits(spark, data_dir, ["hit_id", "run_id", "url", "title", "snippet", "published"])
     with_fields = first_per_url(hits)
     pages = read_table(spark, data_dir, "web_pages", ["page_id", "url", "content_type", "html", "error", "fetched_at"])
-    attached = attach_text(with_fields, clean_pages(latest_pages(pages)))
-    return with_domain_trust(attached)
+    return attach_text(with_fields, clean_pages(latest_pages(pages), max_chars))
+
+
+def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated hits with their hit fields, page text, domain and trust."""
+    return with_domain_trust(sources_with_text(spark, data_dir))
 
 
 def source_text_attach(spark: SparkSession, data_dir: str) -> DataFrame:

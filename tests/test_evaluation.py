@@ -4,6 +4,7 @@ import re
 import pytest
 
 from quarry.functions.json_text import first_object, json_equal, strict_loads
+from quarry.operators.evaluation import check_grounding
 from quarry.plans import evaluation
 from tests.oracle import check_against_sql
 
@@ -215,3 +216,25 @@ def test_run_log_export_appends_once(spark, request, which, scratch_dir):
     evaluation.run_log_export(spark, data, log_dir=log)
     written = spark.read.json(log)
     assert written.count() == out.count() == written.select("run_id").distinct().count()
+
+
+def test_each_grounding_rule_passes_and_fails(spark):
+    # Made-up answers and evidence; the year and the term of the first stand at the end of a long page.
+    categories = spark.createDataFrame([("song", ["Best Song"], ["song-of-the-year"])], "category string, terms array<string>, markers array<string>")
+    good = ("2020", "song", "BEST SONG of 2020", ["[S1]"], False)
+    answers = [(1, *good), (2, *good), (3, "2020", "song", "another", [" ", None], None), (4, "2020", None, " ", None, True), (5, None, None, "yes", ["[S1]"], None), (6, *good)]
+    blocks = [(1, None, "x", "long " * 5000 + "best song 2020"), (2, "http://a/song-of-the-year", None, "best song"), (3, None, None, "Best song, 2020"), (4, None, "2020", None)]
+    rows = check_grounding(spark.createDataFrame(answers, "answer_id long, year string, category string, answer string, citations array<string>, insufficient boolean").selectExpr("*", "true AS exact"),
+                           spark.createDataFrame(blocks, "answer_id long, url string, title string, text string"), categories).collect()
+    assert {r["answer_id"]: r["failed_rules"] for r in rows} == {
+        1: [], 2: ["year_in_evidence", "category_in_evidence"], 3: ["has_citations", "year_in_answer", "category_in_answer"],
+        4: ["answer_present", "has_citations", "year_in_answer"], 5: [], 6: ["year_in_evidence", "category_in_evidence"]}
+
+
+def test_grounding_check_covers_runs_and_recorded_answers(spark, mid_dir):
+    rows = evaluation.answer_grounding_check(spark, mid_dir).collect()
+    recorded = spark.read.parquet(f"{mid_dir}/exact_answers.parquet").select("answer_id").distinct().count()
+    assert sum(r["answer_id"] is not None for r in rows) == recorded
+    for rule in ("year_in_evidence", "category_in_evidence"):
+        assert {r[rule] for r in rows} == {True, False}
+    assert {r["year_in_evidence"] for r in rows if r["run_id"] is not None and r["year"]} == {True, False}
