@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import (
-    chat_repair, contamination, near_duplicates, private_terms, quality_model, quality_rules, repeated_text,
+    chat_repair, contamination, encoding, near_duplicates, private_terms, quality_model, quality_rules, repeated_text,
     slack_packing, token_counts, token_matrices,
 )
 
@@ -63,6 +63,12 @@ def test_token_counts_equal_the_tokenizer(docs, none, vocabulary):
     assert token_counts.count_tokens(none, vocabulary).count() == 0
 
 
+def test_long_white_space_is_encoded(vocabulary):
+    encode = encoding.encoder(vocabulary)
+    for text in ("a" + " " * 3_000_000 + "b", "\n" * 3_000_000, "x" + " \n" * 60_000 + "<|endoftext|> y", " " * 150_000 + "\x1c."):
+        assert encoding.document_ids(encode, text).tolist() == [*expected_ids(text), encoding.END_ID]
+
+
 def test_packed_pieces_restore_every_document(docs, none, vocabulary):
     rows = slack_packing.pack_documents(docs, vocabulary, capacity=256).collect()
     texts = sorted([*expected_ids(t), 1] for _, t, *_ in ROWS)
