@@ -18,8 +18,6 @@ from quarry.llm.tables import read_table, row_key
 from quarry.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-# Words before and after an entity that count as its context.
-CONTEXT_WORDS = 5
 # Share of an entity's information that a term may disclose, and the texts that must support it.
 DISCLOSURE = 0.9
 MIN_TEXTS = 3
@@ -55,15 +53,18 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def _context(text: str) -> set[tuple[str, str]]:
-    """Each entity of a text with the terms beside it; an entity alone has the term ''."""
-    entities, pairs = find_entities(text), set()
-    for start, end, _ in entities:
+def _context(text: str) -> tuple[list[str], list[str]]:
+    """The entities of a text, with the local name and the domain of each email, and all terms outside them."""
+    entities, rest, at = set(), [], 0
+    for start, end, kind in find_entities(text):
         entity = text[start:end].lower()
-        before, after = text[max(0, start - 200) : start], text[end : end + 200]
-        terms = _TERM.findall(before.lower())[-CONTEXT_WORDS:] + _TERM.findall(after.lower())[:CONTEXT_WORDS]
-        pairs |= {(entity, ""), *((entity, t) for t in terms)}
-    return pairs
+        entities.add(entity)
+        if kind == "email":
+            local, domain = entity.split("@")
+            entities |= {f"{local}@", f"@{domain}"}
+        rest.append(text[at:start])
+        at = max(at, end)
+    return sorted(entities), sorted(set(_TERM.findall(" ".join([*rest, text[at:]]).lower()))) if entities else []
 
 
 def _bit(term: str) -> int:
@@ -110,24 +111,35 @@ def _mentions(keyed: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(keyed: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Terms that give away a protected entity, from counts over all distinct texts of `keyed`."""
+    """Terms that give away a protected entity, from counts over all distinct texts of `keyed`.
+
+    All terms of a text count for each entity in it, however far apart.  An email that is too rare
+    for counts of its own is supported by others with its local name or its domain.
+    """
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, e, t) for h, text in zip(batch["text_hash"], batch["text"]) for e, t in _context(text or "")]
-            yield pd.DataFrame(rows, columns=["text_hash", "entity", "term"])
-
-    near = (keyed.select("doc.text_hash", "text").mapInPandas(contexts, "text_hash long, entity string, term string")
-            .distinct().groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_texts).checkpoint())
-    entities = near.where("term = ''").select("entity", F.col("n_both").alias("n_entity"))
-    pairs = near.where("term <> ''").join(entities, "entity")
+            rows = [(h, *_context(text or "")) for h, text in zip(batch["text_hash"], batch["text"])]
+            yield pd.DataFrame([r for r in rows if r[1]], columns=["text_hash", "entities", "terms"])
+
+    found = (keyed.select("doc.text_hash", "text").mapInPandas(contexts, "text_hash long, entities array<string>, terms array<string>")
+             .dropDuplicates(["text_hash"]).checkpoint())
+    # A pair has no more texts than its entity, so only entities with enough texts are paired.
+    entities = (found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+                .where(F.col("n_entity") >= min_texts))
+    pairs = (found.select(F.explode("entities").alias("entity"), "terms").join(entities, "entity")
+             .select("entity", "n_entity", F.explode("terms").alias("term")).groupBy("entity", "n_entity", "term")
+             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_texts).checkpoint())
     spread = (_mentions(keyed, pairs.select("term").distinct()).select("term", "doc.text_hash").distinct()
               .groupBy("term").agg(F.count("*").alias("n_term")))
     total = keyed.agg(F.approx_count_distinct("doc.text_hash").alias("n"))
     information = F.log(F.col("n") / F.col("n_entity"))
     shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    # Many texts can share a mail domain; a rare term must not meet it by chance.
+    part = F.col("entity").startswith("@") | F.col("entity").endswith("@")
     return (pairs.join(spread, "term").crossJoin(F.broadcast(total))
-            .where((information > 0) & (shared >= disclosure * information)).select("term").distinct())
+            .where((information > 0) & (shared >= disclosure * information) & (~part | (F.col("n_both") * shared >= F.log("n"))))
+            .select("term").distinct())
 
 
 def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

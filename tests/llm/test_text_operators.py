@@ -176,6 +176,16 @@ def test_personal_data_and_disclosing_terms(spark, none):
     assert private_terms.find_private_spans(none).count() == 0
 
 
+def test_distant_terms_of_rare_addresses_are_found(spark):
+    # Made-up names and addresses: each address stands in one text only, far from the term.
+    far = " ".join(["some", "other", "plain", "words", "here", "again"] * 20)
+    texts = [f"zorblat {far} {prose(s, 20)} mail {name}@quix.test" for s, name in enumerate(("ann", "bob", "cy", "di"))]
+    texts += [f"{far} {prose(s + 100, 50)} mail" for s in range(40)] + ["ask zorblat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in private_terms.sanitise(docs).collect()}
+    assert clean[44] == "ask <term>" and clean[0].startswith("<term> some other") and clean[10] == texts[10]
+
+
 def test_quality_rules_match_plain_counts(docs, none):
     for r in quality_rules.judge_quality(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", r.text or "")
