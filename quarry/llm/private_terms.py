@@ -21,6 +21,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Share of an entity's information that a term may disclose, and the texts that must support it.
 DISCLOSURE = 0.9
 MIN_TEXTS = 3
+# One in so many texts shows which terms are too common to disclose anything, before all texts are searched.
+SAMPLE = 16
 # Bits of the filter for terms; its size does not depend on the corpus.
 FILTER_BITS = 22
 
@@ -53,8 +55,11 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
-def _context(text: str) -> tuple[list[str], list[str]]:
-    """The entities of a text, with the local name and the domain of each email, and all terms outside them."""
+def _context(text: str, always: bool) -> tuple[list[str], list[str]]:
+    """The entities of a text, with the local name and the domain of each email, and all terms outside them.
+
+    A text without entities has no terms, unless `always` is set.
+    """
     entities, rest, at = set(), [], 0
     for start, end, kind in find_entities(text):
         entity = text[start:end].lower()
@@ -64,7 +69,7 @@ def _context(text: str) -> tuple[list[str], list[str]]:
             entities |= {f"{local}@", f"@{domain}"}
         rest.append(text[at:start])
         at = max(at, end)
-    return sorted(entities), sorted(set(_TERM.findall(" ".join([*rest, text[at:]]).lower()))) if entities else []
+    return sorted(entities), sorted(set(_TERM.findall(" ".join([*rest, text[at:]]).lower()))) if entities or always else []
 
 
 def _bit(term: str) -> int:
@@ -119,8 +124,8 @@ def disclosing_terms(keyed: DataFrame, disclosure: float = DISCLOSURE, min_texts
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(h, *_context(text or "")) for h, text in zip(batch["text_hash"], batch["text"])]
-            yield pd.DataFrame([r for r in rows if r[1]], columns=["text_hash", "entities", "terms"])
+            rows = [(h, *_context(text or "", h % SAMPLE == 0)) for h, text in zip(batch["text_hash"], batch["text"])]
+            yield pd.DataFrame([r for r in rows if r[1] or r[2]], columns=["text_hash", "entities", "terms"])
 
     found = (keyed.select("doc.text_hash", "text").mapInPandas(contexts, "text_hash long, entities array<string>, terms array<string>")
              .dropDuplicates(["text_hash"]).checkpoint())
@@ -129,16 +134,20 @@ def disclosing_terms(keyed: DataFrame, disclosure: float = DISCLOSURE, min_texts
                 .where(F.col("n_entity") >= min_texts))
     pairs = (found.select(F.explode("entities").alias("entity"), "terms").join(entities, "entity")
              .select("entity", "n_entity", F.explode("terms").alias("term")).groupBy("entity", "n_entity", "term")
-             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_texts).checkpoint())
-    spread = (_mentions(keyed, pairs.select("term").distinct()).select("term", "doc.text_hash").distinct()
-              .groupBy("term").agg(F.count("*").alias("n_term")))
+             .agg(F.count("*").alias("n_both")).where(F.col("n_both") >= min_texts))
     total = keyed.agg(F.approx_count_distinct("doc.text_hash").alias("n"))
     information = F.log(F.col("n") / F.col("n_entity"))
-    shared = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    shared = lambda n_term: F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col(n_term)))
+    # A term is in no fewer texts than it was seen in so far, so no disclosing term is lost here.
+    seen = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_seen"))
+    pairs = (pairs.join(seen, "term").crossJoin(F.broadcast(total))
+             .where((information > 0) & (shared("n_seen") >= disclosure * information)).checkpoint())
+    spread = (_mentions(keyed, pairs.select("term").distinct()).select("term", "doc.text_hash").distinct()
+              .groupBy("term").agg(F.count("*").alias("n_term")))
     # Many texts can share a mail domain; a rare term must not meet it by chance.
     part = F.col("entity").startswith("@") | F.col("entity").endswith("@")
-    return (pairs.join(spread, "term").crossJoin(F.broadcast(total))
-            .where((information > 0) & (shared >= disclosure * information) & (~part | (F.col("n_both") * shared >= F.log("n"))))
+    return (pairs.join(spread, "term")
+            .where((shared("n_term") >= disclosure * information) & (~part | (F.col("n_both") * shared("n_term") >= F.log("n"))))
             .select("term").distinct())
 
 
