@@ -116,7 +116,7 @@ def _mentions(keyed: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(keyed: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Terms that give away a protected entity, from counts over all distinct texts of `keyed`.
+    """Places of terms that give away a protected entity, from counts over all distinct texts of `keyed`.
 
     All terms of a text count for each entity in it, however far apart.  An email that is too rare
     for counts of its own is supported by others with its local name or its domain.
@@ -142,20 +142,20 @@ def disclosing_terms(keyed: DataFrame, disclosure: float = DISCLOSURE, min_texts
     seen = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n_seen"))
     pairs = (pairs.join(seen, "term").crossJoin(F.broadcast(total))
              .where((information > 0) & (shared("n_seen") >= disclosure * information)).checkpoint())
-    spread = (_mentions(keyed, pairs.select("term").distinct()).select("term", "doc.text_hash").distinct()
-              .groupBy("term").agg(F.count("*").alias("n_term")))
+    # One search of all texts serves both to count the terms and to place them.
+    places = _mentions(keyed, pairs.select("term").distinct()).checkpoint()
+    spread = places.select("term", "doc.text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
     # Many texts can share a mail domain; a rare term must not meet it by chance.
     part = F.col("entity").startswith("@") | F.col("entity").endswith("@")
-    return (pairs.join(spread, "term")
-            .where((shared("n_term") >= disclosure * information) & (~part | (F.col("n_both") * shared("n_term") >= F.log("n"))))
-            .select("term").distinct())
+    disclosing = pairs.join(spread, "term").where((shared("n_term") >= disclosure * information) & (~part | (F.col("n_both") * shared("n_term") >= F.log("n"))))
+    return places.join(disclosing.select("term").distinct(), "term", "left_semi")
 
 
 def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return `doc` (the row key), base and spans: arrays of start, end and kind in code points.
 
     `base` holds emails, addresses, card and phone numbers; `spans` adds disclosing terms that do not
-    overlap them, of kind 'term'.  Null and empty texts have none.  Repeated rows give one row each.
+    overlap them, of kind 'term'.  Both are in order of start and then kind.  Null and empty texts have none.  Repeated rows give one row each.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
@@ -165,11 +165,13 @@ def find_private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def base(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in find_entities(t or "")] for t in texts])
 
-    terms = (_mentions(keyed, disclosing_terms(keyed).checkpoint()).distinct().groupBy("doc")
+    terms = (disclosing_terms(keyed).distinct().groupBy("doc")
              .agg(F.collect_list(F.struct("start", "end", F.lit("term").alias("kind"))).alias("terms")))
     free = F.filter(F.coalesce("terms", F.array().cast(span)), lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return keyed.select("doc", base("text").alias("base")).join(terms, "doc", "left").select(
-        "doc", "base", F.when(F.size(free) > 0, F.sort_array(F.concat("base", free))).otherwise(F.col("base")).alias("spans"))
+    order = F.array(*map(F.lit, (*KINDS, "term")))
+    placed = F.sort_array(F.transform(F.concat("base", free), lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("order"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    spans = F.transform(placed, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return keyed.select("doc", base("text").alias("base")).join(terms, "doc", "left").select("doc", "base", spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

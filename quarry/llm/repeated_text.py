@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.hashing import mix, window_hashes, word_hashes
 from quarry.llm.tables import read_table, row_key
+from quarry.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 # Two rows of this many counters; the broadcast holds a bit for each, whatever the input's size.
 SKETCH_BITS = 26
 _BLOCK = 2**18
+# Suspect windows that a task hands over at once.
+SLICE = 100_000
 
 
 def anchors(words: np.ndarray, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -89,31 +92,49 @@ def _may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def _window_keys(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of the window at each of these places."""
+    first, second = np.zeros((2, len(at)), np.uint64)
+    for j in range(WINDOW_WORDS):
+        word = words[at + j]
+        first, second = mix(first * np.uint64(3) + word), (second + word) * np.uint64(0xD6E8FEB86659FD93) ^ (second >> np.uint64(29))
+    return first.view(np.int64), mix(second).view(np.int64)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id, n_words, n_removed and kept_text of each document.
 
     A word goes if a window of 20 words covers it whose words also start earlier: in a document of
     smaller id, or before it in the same one.  Null and empty texts have no words.  Rows equal in
     id and text are one document and come out alike; of rows that share only the id, the one with
-    the smaller text hash is earlier.
+    the smaller text hash is earlier.  Windows are told apart by 128 bits of hash.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col))
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
 
-    @F.pandas_udf("array<struct<window: long, start: int>>")
-    def suspects(texts: pd.Series) -> pd.Series:
-        out = []
-        for text in texts:
-            words = word_hashes(text)
-            best, _ = anchors(words)
-            at = np.flatnonzero(_may_repeat(bits.value, best))
-            hashes = window_hashes(words, WINDOW_WORDS)[at].view(np.int64)
-            out.append([{"window": h, "start": s} for h, s in zip(hashes.tolist(), at.tolist())])
-        return pd.Series(out)
-
-    windows = keyed.select("doc", F.inline(suspects("text")))
-    first = windows.groupBy("window").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = (windows.join(first.select("window", "first"), "window").where(F.struct("doc", "start") > F.col("first"))
+    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held, size = [], 0
+            for doc, text_hash, text in zip(batch["id"], batch["text_hash"], batch["text"]):
+                words = word_hashes(text)
+                at = np.flatnonzero(_may_repeat(bits.value, anchors(words)[0]))
+                for some in np.split(at, range(SLICE, len(at), SLICE)):
+                    first, second = _window_keys(words, some)
+                    held.append(pd.DataFrame({"id": doc, "text_hash": text_hash, "window": first, "check": second, "start": some.astype(np.int32)}))
+                    size += len(some)
+                    if size >= SLICE:
+                        yield pd.concat(held)
+                        held, size = [], 0
+            if size:
+                yield pd.concat(held)
+
+    # As text, an id keeps all its digits beside null ids.
+    windows = (keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text")
+               .mapInPandas(suspects, "id string, text_hash long, window long, check long, start int")
+               .select(F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start").checkpoint())
+    first = windows.groupBy("window", "check").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    later = (windows.join(first.drop("times"), ["window", "check"]).where(F.struct("doc", "start") > F.col("first"))
              .groupBy("doc").agg(F.collect_set("start").alias("starts")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")

@@ -163,6 +163,29 @@ def test_repeated_windows_are_cut_once(docs, none):
     assert repeated_text.remove_repeated(none).count() == 0
 
 
+def test_repeated_windows_match_a_plain_search(spark):
+    # Made-up texts that share passages, some twice in one text, some by a few words too short.
+    rng, parts = random.Random(6), [prose(s, n) for s, n in ((11, 45), (12, 20), (13, 19), (14, 70))]
+    texts = [" ".join(rng.choice([*parts, prose(rng.randrange(10**6), 15)]) for _ in range(rng.randint(0, 5))) for _ in range(80)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for at in range(len(words) - 19):
+            window = tuple(words[at : at + 20])
+            gone |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        expected[i] = (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeated_text.remove_repeated(docs).collect()} == expected
+
+
+def test_spans_stand_in_order_of_start_and_kind(spark):
+    # Made-up addresses: each mail name begins with an IP address, beside a term that gives it away.
+    texts = [f"zorblat {prose(s, 20)} 10.0.0.7@mail.test" for s in range(5)] + [prose(s + 100, 50) for s in range(30)]
+    spans = {r.doc.id: r.spans for r in private_terms.find_private_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [s.kind for s in spans[0]] == ["term", "email", "ip"] and spans[0][1].start == spans[0][2].start
+
+
 def test_personal_data_and_disclosing_terms(spark, none):
     # Made-up names, addresses and numbers.
     texts = [f"{prose(s, 20)} contact zorblat at joe.x@mail.test now {prose(s + 50, 20)}" for s in range(5)]
