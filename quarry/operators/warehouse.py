@@ -159,7 +159,7 @@ def scd2_versions(daily: DataFrame, key: str, attributes: Sequence[str], day: st
     (inclusive; 9999-12-31 while open) and is_current.
 
     The windows run over a key's days, never over its raw records, so a dominant key stays
-    small.  The result equals applying day batches one after another with ``scd2_apply``.
+    small.  The result equals applying deliveries one after another with ``scd2_apply``.
     """
     so_far = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = daily.select(key, day, *[F.last(a, ignorenulls=True).over(so_far).alias(a) for a in attributes])
@@ -176,35 +176,32 @@ def scd2_versions(daily: DataFrame, key: str, attributes: Sequence[str], day: st
         nxt.isNull().alias("is_current"))
 
 
-def scd2_apply(dim: DataFrame, day_state: DataFrame, key: str, attributes: Sequence[str], as_of: str) -> DataFrame:
-    """Apply one day's key states to a type-2 dimension (without surrogate keys).
+def scd2_apply(history: DataFrame, daily: DataFrame, touched: DataFrame, key: str, attributes: Sequence[str],
+               surrogate: str, day: str = "day") -> DataFrame:
+    """Next state of a stored type-2 history after a delivery, late days included.
 
-    Keys whose state is unchanged are left alone (so re-applying an applied day changes
-    nothing); a changed key's current version closes at ``as_of - 1`` and a new version opens at
-    ``as_of``; a version opened the same day is replaced instead.  New keys open version 1.
+    ``touched`` has each delivered key with its earliest delivered day (``since``); ``daily`` has the
+    last values per key and day, the delivery's merged in.  Only touched keys are worked on, and of
+    these only versions from ``since`` on: the last version before it gives the state that the new
+    days start from.  A version that begins on the same day as before keeps its surrogate key.
+    Applying a delivery again changes nothing.
     """
-    day = F.lit(as_of).cast("date")
-    current = dim.filter("is_current")
-    cmp = current.alias("c").join(day_state.alias("s"), key, "right")
-    same = F.lit(True)
-    for a in attributes:
-        same = same & F.col(f"c.{a}").eqNullSafe(F.col(f"s.{a}"))
-    changes = cmp.filter(F.col("c.version").isNull() | ~same).select(
-        key, *[F.col(f"s.{a}").alias(a)
-               for a in attributes], F.col("c.version").alias("_prev_version"), F.col("c.valid_from").alias("_prev_from"))
-    changed_keys = changes.select(key)
-    untouched = dim.join(changed_keys, key, "left_anti")
-    touched = dim.join(changed_keys, key, "left_semi")
-    replaced_today = F.col("is_current") & (F.col("valid_from") == day)
-    closed = touched.filter(~replaced_today).withColumn(
-        "valid_to", F.when(F.col("is_current"), F.date_sub(day, 1)).otherwise(F.col("valid_to"))).withColumn(
-        "is_current", F.lit(False))
-    new_version = F.when(F.col("_prev_version").isNull(), F.lit(1)).when(
-        F.col("_prev_from") == day, F.col("_prev_version")).otherwise(F.col("_prev_version") + 1)
-    opened = changes.select(key, new_version.cast("int").alias("version"), *attributes,
-                            day.alias("valid_from"), F.lit(END_OF_TIME).cast("date").alias("valid_to"),
-                            F.lit(True).alias("is_current"))
-    return untouched.unionByName(closed).unionByName(opened.select(*dim.columns))
+    columns = history.columns
+    mine = history.join(touched, key)
+    earlier = mine.where(F.col("valid_from") < F.col("since"))
+    newest = earlier.groupBy(key).agg(F.max_by(F.struct("version", "valid_from", *attributes), "version").alias("v")).select(key, "v.*")
+    start = newest.select(key, F.col("valid_from").alias(day), *attributes)
+    days = daily.join(touched, key).where(F.col(day) >= F.col("since")).select(key, day, *attributes)
+    spliced = scd2_versions(start.unionByName(days), key, attributes, day)
+    before = newest.select(key, (F.col("version") - 1).alias("_before"))
+    spliced = spliced.join(before, key, "left").withColumn("version", (F.col("version") + F.coalesce("_before", F.lit(0))).cast("int"))
+    keys = history.select(key, "valid_from", surrogate)
+    known = spliced.join(keys, [key, "valid_from"])
+    fresh = assign_surrogate_keys(spliced.join(keys, [key, "valid_from"], "left_anti"), [key, "valid_from"],
+                                  F.coalesce(history.select(F.max(surrogate)).scalar(), F.lit(0)), surrogate)
+    kept = earlier.join(newest.select(key, F.col("version").alias("_last")), key).where(F.col("version") < F.col("_last"))
+    return (history.join(touched, key, "left_anti").select(columns).unionByName(kept.select(columns))
+            .unionByName(known.select(columns)).unionByName(fresh.select(columns)))
 
 
 # -- facts --------------------------------------------------------------------------------------

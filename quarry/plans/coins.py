@@ -1,8 +1,8 @@
 """Price warehouse: staged market-price files -> current prices -> calendar, coin dimension,
 type-2 coin history, daily price facts -> star query.
 
-``refresh_price_warehouse`` applies every staged file that is new or holds more records than
-before, and publishes all tables as one committed version of the warehouse store:
+``refresh_price_warehouse`` applies every staged file that is new or whose content has changed, and
+publishes all tables as one committed version of the warehouse store:
 
 * ``current``      -- current-state coin table (null-safe upsert; associative merge state)
 * ``daily_attrs``  -- per (coin, day) last name and symbol, the input of the type-2 history
@@ -12,17 +12,20 @@ before, and publishes all tables as one committed version of the warehouse store
 * ``coin_history`` -- type-2 history of name and symbol; keys kept per (coin, valid_from)
 * ``facts``        -- daily price facts keyed by coin_key and date_key, partitioned by date_key
 * ``rejects``      -- grains the fact load cannot key
-* ``applied_files``-- fetch ids already applied with their record counts, so a rerun changes nothing
+* ``applied_files``-- fetch ids already applied with their record counts and a content hash, so a rerun changes nothing
 
 and appends the classified records (``staged``), the records without a coin id
 (``quarantine``) and per-file ``load_counts``.  All state tables are merges keyed by coin or
 (coin, day), so applying new files later gives the same tables as applying everything at once.
-A file that grew is applied and appended again in whole.
+A changed file is appended again in whole, and the coins of its old and new records are merged anew
+from all files, so that values it no longer holds are gone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import date_key
@@ -35,11 +38,10 @@ from quarry.operators.warehouse import (
     latest_per_grain,
     load_counts,
     load_dimension,
-    merge_state,
     null_violations,
     rule_row,
+    scd2_apply,
     scd2_versions,
-    upsert_candidates,
     upsert_keep_known,
 )
 from quarry.session import work_root
@@ -60,7 +62,7 @@ def current_tracked() -> dict:
 HISTORY_ATTRIBUTES = ("name", "symbol")
 CALENDAR_START, CALENDAR_END = "2026-01-01", "2027-12-31"
 STALENESS_AS_OF = "2026-07-01 00:00:00"
-STORE_LAYOUT = "warehouse-v2"
+STORE_LAYOUT = "warehouse-v3"
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,27 +96,34 @@ def _history_with_keys(previous: DataFrame | None, versions: DataFrame) -> DataF
 
 
 def refresh_price_warehouse(spark: SparkSession, feed: DataFrame, store: TableStore) -> int | None:
-    """Apply staged files that are new or have grown; return the new version, or None when up to date.
+    """Apply staged files that are new or changed; return the new version, or None when up to date.
 
     ``feed`` holds all records staged so far.
     """
-    delivered = feed.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"))
-    applied, new = store.read("applied_files"), feed
+    content = F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)"))
+    delivered = feed.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("records"), content.alias("content"))
+    applied, new, current, daily = store.read("applied_files"), feed, store.read("current"), store.read("daily_attrs")
     if applied is not None:
-        same = delivered["fetch_id"].eqNullSafe(applied["fetch_id"]) & (delivered["records"] == applied["records"])
-        changed = delivered.join(applied, same, "left_anti").select(F.col("fetch_id").alias("_changed"))
-        new = feed.join(changed, F.col("fetch_id").eqNullSafe(F.col("_changed")), "left_semi")
-    if new.isEmpty():
+        same = [delivered[c].eqNullSafe(applied[c]) for c in delivered.columns]
+        changed = delivered.join(applied, same, "left_anti").select(F.col("fetch_id").alias("_file"))
+        of_file = F.col("fetch_id").eqNullSafe(F.col("_file"))
+        new = feed.join(changed, of_file, "left_semi")
+        if new.isEmpty():
+            return None
+        # Coins of files that were applied before with other content; these lose their merged state.
+        old = store.read_appended("staged").join(changed, of_file, "left_semi").select("coin_id")
+        corrected = changed.join(applied, of_file, "left_semi")
+        redone = old.union(feed.join(corrected, of_file, "left_semi").select("coin_id")).where("coin_id is not null").distinct()
+        current, daily = current.join(redone, "coin_id", "left_anti"), daily.join(redone, "coin_id", "left_anti")
+        merged = new.union(feed.join(redone, "coin_id", "left_semi").select(*feed.columns))
+    elif new.isEmpty():
         return None
+    else:
+        merged = new
 
     classified = classify_records(new, "coin_id", "current_price")
-    current = upsert_keep_known(store.read("current"), new, "coin_id", current_tracked(), RECORD_ORDER)
-
-    attr_tracked = {a: {} for a in HISTORY_ATTRIBUTES}
-    attr_cand = upsert_candidates(_history_input(new), ["coin_id", "day"], attr_tracked, RECORD_ORDER)
-    prev_daily = store.read("daily_attrs")
-    daily = merge_state(attr_cand if prev_daily is None else prev_daily.unionByName(attr_cand),
-                        ["coin_id", "day"], attr_tracked)
+    current = upsert_keep_known(current, merged, "coin_id", current_tracked(), RECORD_ORDER)
+    daily = upsert_keep_known(daily, _history_input(merged), ["coin_id", "day"], {a: {} for a in HISTORY_ATTRIBUTES}, RECORD_ORDER)
     previous_dim = store.read("dim_coins")
     previous_history = store.read("coin_history")
 
@@ -287,6 +296,89 @@ def coin_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.select("coin_id", "version", "coin_key", "name", "symbol", "valid_from", "valid_to", "is_current")
 
 
+def store_history(records: DataFrame, path: str) -> None:
+    """Write the type-2 history of ``records`` and the last values per coin and day that it rests on."""
+    spark = records.sparkSession
+    upsert_keep_known(None, _history_input(records), ["coin_id", "day"], {a: {} for a in HISTORY_ATTRIBUTES}, RECORD_ORDER).write.parquet(f"{path}/days")
+    days = spark.read.parquet(f"{path}/days").select("coin_id", "day", *HISTORY_ATTRIBUTES)
+    _history_with_keys(None, scd2_versions(days, "coin_id", HISTORY_ATTRIBUTES)).write.parquet(f"{path}/history")
+
+
+def deliver_history(records: DataFrame, stored: str, path: str) -> None:
+    """Apply a delivery of price records to the history at ``stored``; write the next state to ``path``."""
+    spark = records.sparkSession
+    delivered = _history_input(records)
+    upsert_keep_known(spark.read.parquet(f"{stored}/days"), delivered, ["coin_id", "day"], {a: {} for a in HISTORY_ATTRIBUTES}, RECORD_ORDER).write.parquet(f"{path}/days")
+    touched = delivered.where("coin_id is not null").groupBy("coin_id").agg(F.min("day").alias("since"))
+    scd2_apply(spark.read.parquet(f"{stored}/history"), spark.read.parquet(f"{path}/days"), touched, "coin_id", HISTORY_ATTRIBUTES,
+               "coin_key").write.parquet(f"{path}/history")
+
+
+def coin_history_delivery(spark: SparkSession, data_dir: str, delivered_from: str = "2026-01-01") -> DataFrame:
+    """Versions that a delivery opened or closed in the stored coin history.
+
+    Records fetched before ``delivered_from`` are stored first; all others are the delivery.
+    """
+    feed, work = read_feed(spark, data_dir), f"{work_root(spark, 'coin_history_delivery', data_dir)}/{uuid.uuid4().hex}"
+    early = F.col("fetched_at") < F.lit(delivered_from).cast("timestamp_ntz")
+    store_history(feed.where(early), f"{work}/stored")
+    deliver_history(feed.where(~early), f"{work}/stored", f"{work}/delivered")
+    before = spark.read.parquet(f"{work}/stored/history").select("coin_key", F.col("valid_to").alias("valid_before"))
+    after = spark.read.parquet(f"{work}/delivered/history").join(before, "coin_key", "left")
+    change = F.when(F.col("valid_before").isNull(), "opened").when(F.col("valid_before") > F.col("valid_to"), "closed")
+    return after.select("coin_id", "version", "name", "symbol", "valid_from", "valid_to", change.alias("change")).where("change is not null")
+
+
+def coin_price_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price of each coin on every day since its first, the last known one on days without, and its seven-day mean.
+
+    Each known price is repeated up to the next one, so no calendar is joined; windows see days, never records.
+    """
+    by_coin = Window.partitionBy("coin_id").orderBy("day")
+    known = _grains(read_feed(spark, data_dir)).select("coin_id", F.col("day").alias("known"), F.col("current_price").alias("price"))
+    last = known.select(F.max("known")).scalar()
+    until = F.coalesce(F.date_sub(F.lead("known").over(Window.partitionBy("coin_id").orderBy("known")), 1), last)
+    filled = known.withColumn("until", until).select("coin_id", F.explode(F.sequence("known", "until")).alias("day"), "price", "known")
+    return filled.select("coin_id", "day", "price", (F.col("day") > F.col("known")).alias("carried"), F.avg("price").over(by_coin.rowsBetween(-6, 0)).alias("mean_7d"))
+
+
+COIN_PRICE_DAILY_SERIES_SQL = """
+WITH known AS (
+  SELECT coin_id, CAST(fetched_at AS DATE) AS day, arg_max(current_price, (fetched_at, fetch_id, seq)) AS price
+  FROM coin_feed WHERE coin_id IS NOT NULL AND current_price IS NOT NULL GROUP BY 1, 2),
+days AS (
+  SELECT coin_id, CAST(unnest(generate_series(MIN(day), (SELECT MAX(day) FROM known), INTERVAL 1 DAY)) AS DATE) AS day FROM known GROUP BY 1),
+filled AS (
+  SELECT d.coin_id, d.day, k.price AS own, LAST_VALUE(k.price IGNORE NULLS) OVER (PARTITION BY d.coin_id ORDER BY d.day) AS price
+  FROM days d LEFT JOIN known k ON k.coin_id = d.coin_id AND k.day = d.day)
+SELECT coin_id, day, price, own IS NULL AS carried,
+       AVG(price) OVER (PARTITION BY coin_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS mean_7d
+FROM filled
+"""
+
+
+def market_share(elements: DataFrame) -> DataFrame:
+    """Each coin's share of the total market value of its fetch, largest first.
+
+    ``elements`` has fetch_id, seq (the place in the staged file), id and market_cap.  A coin has the
+    value of its last element that has one; a fetch lists a bounded number of coins.
+    """
+    of_fetch = Window.partitionBy("fetch_id")
+    caps = (elements.where("id is not null and market_cap is not null").groupBy("fetch_id", F.col("id").alias("coin_id"))
+            .agg(F.max_by("market_cap", "seq").alias("market_cap")).withColumn("whole", F.sum("market_cap").over(of_fetch)))
+    position = F.row_number().over(of_fetch.orderBy(F.desc("market_cap"), "coin_id"))
+    return caps.select("fetch_id", "coin_id", position.alias("position"), "market_cap", F.when(F.col("whole") != 0, F.col("market_cap") / F.col("whole")).alias("share"))
+
+
+COIN_MARKET_SHARE_SQL = """
+WITH caps AS (SELECT fetch_id, coin_id, arg_max(market_cap, seq) AS market_cap FROM coin_feed
+              WHERE coin_id IS NOT NULL AND market_cap IS NOT NULL GROUP BY 1, 2)
+SELECT fetch_id, coin_id, CAST(ROW_NUMBER() OVER (PARTITION BY fetch_id ORDER BY market_cap DESC, coin_id) AS INTEGER) AS position, market_cap,
+       market_cap / NULLIF(SUM(market_cap) OVER (PARTITION BY fetch_id), 0) AS share
+FROM caps
+"""
+
+
 def coin_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each coin from the type-2 history."""
     hist = coin_scd2_history(spark, data_dir)
@@ -395,8 +487,6 @@ def coin_daily_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over one coin's fact days (at most the calendar's 730), never over raw
     records, so a dominant coin stays small.
     """
-    from pyspark.sql import Window
-
     facts = coin_price_facts(spark, data_dir)
     prev = F.lag("price_usd").over(Window.partitionBy("coin_id").orderBy("date_key"))
     change = (F.col("price_usd") - prev).cast("decimal(21,8)")

@@ -18,14 +18,14 @@ def read_staged_json(spark: SparkSession, path: str, schema: str | StructType) -
 
     Every file is read whole and its array parsed with the declared record schema, so absent
     keys are NULL and extra keys are ignored.  ``file`` names the source file and ``seq`` is the
-    record's 0-based position in its file, so order within a file is kept.  Files are spread
-    over tasks; one file is one task.
+    record's 0-based position in its file, so order within a file is kept; folder names such as
+    ``fetch_id=7`` give further columns.  A file is one API answer and small; files are spread over tasks.
     """
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value"))
-    parsed = files.select("file", F.posexplode(F.from_json("value", ArrayType(record))).alias("seq", "r"))
-    return parsed.select("file", F.col("seq").cast("int"), "r.*")
+    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
+    columns = [c for c in files.columns if c != "value"]
+    parsed = files.select(*columns, F.posexplode(F.from_json("value", ArrayType(record))).alias("seq", "r"))
+    return parsed.select(*columns, F.col("seq").cast("int"), "r.*")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -133,3 +133,67 @@ def test_star_query_and_reconciliation(spark, odd_dir):
     rec = {r["step"]: r for r in coins.warehouse_load_reconciliation(spark, odd_dir).collect()}
     assert all(r["ok"] for r in rec.values()), rec
     assert rec["dim_dates"]["row_count"] == 730
+
+
+def test_corrected_file_of_equal_length_equals_one_load(spark, odd_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.store import TableStore
+
+    feed = coins.read_feed(spark, odd_dir)
+    file = feed.where("coin_id is not null").agg(F.max("fetch_id")).first()[0]
+    # Made up for the test: the newest file first came with wrong names, prices and one coin that it doesn't hold.
+    wrong = feed.select(*[F.when(F.col("fetch_id") == file, F.when(F.col("seq") % 5 == 0, "wrong-coin").otherwise(F.col("coin_id"))).otherwise(F.col("coin_id")).alias(c)
+                          if c == "coin_id" else F.when(F.col("fetch_id") == file, F.lit(7.5)).otherwise(F.col(c)).alias(c) if c == "current_price"
+                          else F.when(F.col("fetch_id") == file, F.lit("Wrong")).otherwise(F.col(c)).alias(c) if c == "name" else F.col(c) for c in feed.columns])
+    twice, once = TableStore(spark, f"{scratch_dir}/twice"), TableStore(spark, f"{scratch_dir}/once")
+    coins.refresh_price_warehouse(spark, wrong, twice)
+    assert "Wrong" in {r["name"] for r in twice.read("current").collect()}
+    coins.refresh_price_warehouse(spark, feed, twice)
+    coins.refresh_price_warehouse(spark, feed, once)
+    for table in ("current", "grains", "daily_attrs", "rejects"):
+        assert sorted(map(str, twice.read(table).collect())) == sorted(map(str, once.read(table).collect())), table
+    assert coins.refresh_price_warehouse(spark, feed, twice) is None
+
+
+@pytest.mark.parametrize("late", [False, True])
+def test_delivered_history_equals_one_history(spark, mid_dir, scratch_dir, late):
+    """Also when the delivery holds days between those stored before."""
+    from pyspark.sql import functions as F
+
+    feed = coins.read_feed(spark, mid_dir)
+    first = (F.col("fetch_id") % 3 != 0) if late else F.col("fetched_at") < F.lit("2026-01-01").cast("timestamp_ntz")
+    coins.store_history(feed.where(first), f"{scratch_dir}/a")
+    coins.deliver_history(feed.where(~first), f"{scratch_dir}/a", f"{scratch_dir}/b")
+    coins.deliver_history(feed.where(~first), f"{scratch_dir}/b", f"{scratch_dir}/c")
+    a, b, c = ({(r.coin_id, r.version): r for r in spark.read.parquet(f"{scratch_dir}/{n}/history").collect()} for n in "abc")
+    want = _history_model(feed.collect())
+    assert {k: (r["name"], r["symbol"], r["valid_from"], r["valid_to"], r["is_current"]) for k, r in b.items()} == want
+    assert b == c and len({r.coin_key for r in b.values()}) == len(b)
+    keys = {(r.coin_id, r.valid_from): r.coin_key for r in a.values()}
+    assert all(keys.get((r.coin_id, r.valid_from), r.coin_key) == r.coin_key for r in b.values())
+
+
+def test_delivery_lists_opened_and_closed_versions(spark, mid_dir):
+    from pyspark.sql import functions as F
+
+    feed = coins.read_feed(spark, mid_dir)
+    after = _history_model(feed.collect())
+    before = _history_model(feed.where(F.col("fetched_at") < F.lit("2026-01-01").cast("timestamp_ntz")).collect())
+    want = {(*k, *v[:4], "opened" if k not in before else "closed") for k, v in after.items() if before.get(k) != v}
+    assert {tuple(r) for r in coins.coin_history_delivery(spark, mid_dir).collect()} == want
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_daily_series_matches_sql(spark, request, which):
+    check_against_sql(spark, request.getfixturevalue(which), coins.coin_price_daily_series, coins.COIN_PRICE_DAILY_SERIES_SQL)
+
+
+def test_market_share_of_staged_files(spark, scratch_dir):
+    from quarry.sources.files import read_staged_json
+
+    # Made-up answers: a repeated coin, an unknown key, absent keys and a fetch worth nothing.
+    for fetch, text in ((1, '[{"id": "b", "market_cap": 1, "x": 2}, {"id": "a", "market_cap": 3}, {"id": "b"}, {"market_cap": 9}, {"id": "", "market_cap": 1.0}]'), (2, '[{"id": "a", "market_cap": 0}]'), (3, "[]")):
+        spark.createDataFrame([(text, fetch)], "value string, fetch_id long").coalesce(1).write.mode("append").partitionBy("fetch_id").text(f"{scratch_dir}/staged")
+    shares = coins.market_share(read_staged_json(spark, f"{scratch_dir}/staged", "id string, market_cap double")).collect()
+    assert {(r.fetch_id, r.coin_id, r.position, r.share) for r in shares} == {(1, "a", 1, 0.6), (1, "", 2, 0.2), (1, "b", 3, 0.2), (2, "a", 1, None)}
