@@ -67,9 +67,9 @@ def parse_instant(col: str | Column) -> Column:
     return F.when(c.rlike(EXPORT_TIME), with_colon).try_cast("timestamp")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Exact seconds from ``start`` to ``end`` as a double (microsecond precision)."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)
+def days_since(start: Column, end: Column) -> Column:
+    """Whole calendar days from one date or time to another, whatever the times of day."""
+    return F.date_diff(F.to_date(end), F.to_date(start))
 
 
 def weekday_sunday0(date_col: Column) -> Column:
@@ -102,13 +102,29 @@ def _latin_fold_table() -> tuple[str, str]:
 _FOLD_FROM, _FOLD_TO = _latin_fold_table()
 
 
-def fold_accents(col: str | Column) -> Column:
-    """Remove accents from Latin letters (á -> a, ñ -> n, ß -> ss) and lower-case.
+def without_accents(col: str | Column) -> Column:
+    """Remove accents from Latin letters and leave case and all else as it is.
 
     An accent may be part of the letter or a combining mark after it.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    folded = F.regexp_replace(F.translate(c, _FOLD_FROM, _FOLD_TO), r"\p{Mn}+", "")
+    return F.regexp_replace(F.translate(F.col(col) if isinstance(col, str) else col, _FOLD_FROM, _FOLD_TO), r"\p{Mn}+", "")
+
+
+def same_letters(text: str, whole: bool = True) -> str:
+    """Pattern of texts equal to ``text``, or beginning with it, apart from case but not from accents.
+
+    An accented letter matches as one character and as a letter with combining marks.
+    """
+    letters = []
+    for letter in unicodedata.normalize("NFC", text):
+        forms = dict.fromkeys([letter, unicodedata.normalize("NFD", letter)])
+        letters.append("(?:" + "|".join("".join(f"\\x{{{ord(c):x}}}" for c in form) for form in forms) + ")")
+    return "(?iu)^" + "".join(letters) + (r"\z" if whole else r"(?!\p{Mn})")
+
+
+def fold_accents(col: str | Column) -> Column:
+    """Remove accents from Latin letters (á -> a, ñ -> n, ß -> ss) and lower-case."""
+    folded = without_accents(col)
     folded = F.replace(F.replace(folded, F.lit("ß"), F.lit("ss")), F.lit("ẞ"), F.lit("ss"))
     return F.lower(folded)
 

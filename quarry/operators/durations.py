@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_instant
@@ -95,3 +95,16 @@ def largest_group(df: DataFrame, key: str) -> DataFrame:
     """One-row frame naming the key with most rows, ties to the smallest key in binary order."""
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.orderBy(F.col("_rows").desc(), F.col(key).asc()).limit(1).select(key)
+
+
+def medians_of_counts(counts: DataFrame, key: str, value: str, times: str, name: str) -> DataFrame:
+    """Exact median per group from how often each distinct value occurs.
+
+    Only distinct values are put in order, so a group may hold any number of rows.
+    """
+    so_far = F.sum(times).over(Window.partitionBy(key).orderBy(value))
+    placed = counts.withColumn("_last", so_far).withColumn("_all", F.sum(times).over(Window.partitionBy(key)))
+    # The middle two places, which are one for an odd number of rows.
+    at = lambda place: F.max(F.when((F.col("_last") >= place) & (F.col("_last") - F.col(times) < place), F.col(value)))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    return placed.groupBy(key).agg(((at(low) + at(high)) / 2).alias(name))

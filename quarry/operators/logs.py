@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import parse_wall_clock
@@ -24,6 +24,42 @@ def with_event_time(df: DataFrame, ts: str = "ts", name: str = "event_time") ->
     return df.withColumn(name, parse_wall_clock(ts))
 
 
+def typed_requests(logs: DataFrame) -> DataFrame:
+    """One row per logged request with its parsed time (NULL if none) and tidy method and endpoint.
+
+    Rows equal in ``log_id`` are copies.  Endpoints lose their query string and closing slashes.
+    """
+    path = F.lower(F.substring_index("endpoint", "?", 1))
+    endpoint = F.when(path.rlike(r"^/+\z"), "/").otherwise(F.regexp_replace(path, r"/+\z", ""))
+    once = logs.dropDuplicates(["log_id"])
+    return once.select("log_id", "ts", parse_wall_clock("ts").alias("requested_at"), F.upper("method").alias("method"),
+                       endpoint.alias("endpoint"), "status", "duration_ms", "user_id")
+
+
+def sessions(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
+    """Visits of each user, which end after ``idle_minutes`` without a request.
+
+    Requests are first joined into visits within each hour, so a very busy user is spread over as many
+    tasks as there are hours; the few visits of an hour are then joined across its edges.
+    """
+    def visits(rows: DataFrame, *part: str) -> DataFrame:
+        """Join rows within ``part``, each a request or a visit, into numbered visits."""
+        by_time = Window.partitionBy(*part).orderBy("first")
+        micros = lambda time: F.unix_micros(time.cast("timestamp"))
+        idle = micros(F.col("first.at")) - micros(F.lag("last.at").over(by_time))
+        opens = F.when(idle > idle_minutes * 60_000_000, 1).otherwise(0)
+        numbered = rows.withColumn("opens", opens).withColumn("session", 1 + F.sum("opens").over(by_time))
+        return numbered.groupBy(*part, "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+
+    point = F.struct(F.col("requested_at").alias("at"), "log_id", "endpoint")
+    rows = requests.where("user_id is not null").select(
+        "user_id", F.date_trunc("hour", "requested_at").alias("hour"), point.alias("first"), point.alias("last"),
+        F.lit(1).cast("long").alias("requests"), is_error().cast("long").alias("errors"))
+    whole = visits(visits(rows, "user_id", "hour").drop("session"), "user_id")
+    return whole.select("user_id", "session", F.col("first.at").alias("started_at"), F.col("last.at").alias("ended_at"), "requests", "errors",
+                        F.col("first.endpoint").alias("entry_endpoint"), F.col("last.endpoint").alias("exit_endpoint"))
+
+
 def _text_or_none(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("None"))
 

@@ -65,8 +65,3 @@ def exact_quantiles(
 
 def group_eq(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return [left[k].eqNullSafe(right[k]) for k in keys]
-
-
-def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    return exact_quantiles(df, keys, value, {name: 0.5})
-

@@ -5,7 +5,7 @@ Runs logged twice are one run (identical copies), so runs are de-duplicated on r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import trim_unicode
@@ -245,3 +245,12 @@ def answer_grounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     recorded = read_table(spark, data_dir, "exact_answers").dropDuplicates(["answer_id"]).withColumn("exact", F.lit(True))
     of_recorded = check_grounding(recorded, read_table(spark, data_dir, "answer_evidence"), categories)
     return of_runs.unionByName(of_recorded, allowMissingColumns=True)
+
+
+def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often runs that the judge accepted, and those that it didn't, pass the checks, per kind of task."""
+    accepted = F.coalesce(F.exists("attempts", lambda a: F.coalesce(a["accepted"], F.lit(False))), F.lit(False))
+    runs = _runs(spark, data_dir, ["run_id", "attempts"]).select("run_id", accepted.alias("accepted"))
+    kinds = read_table(spark, data_dir, "eval_tasks", ["check_id", "kind"])
+    cells = _graded(spark, data_dir).join(runs, "run_id").join(kinds, "check_id").groupBy("kind", "accepted", "passed").agg(F.count(F.lit(1)).alias("runs"))
+    return cells.withColumn("share", F.col("runs") / F.sum("runs").over(Window.partitionBy("kind", "accepted")))

@@ -9,10 +9,10 @@ Medians and quartiles are exact with linear interpolation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import fold_accents
+from quarry.functions.columns import days_since, fold_accents, parse_instant
 from quarry.operators.durations import (
     CORE_PRIORITIES,
     approx_quartiles_by,
@@ -20,6 +20,7 @@ from quarry.operators.durations import (
     largest_group,
     medians_by,
     profile,
+    medians_of_counts,
     quartiles_by,
     valid_durations,
     with_duration,
@@ -317,3 +318,59 @@ def issue_resolution_study(spark: SparkSession, data_dir: str, out_dir: str | No
     write_csv(stats.select("project", "priority", "q1", "median_days", "q3", "iqr"),
               f"{out_dir}/largest_project_quartiles")
     return reliable
+
+
+def issue_open_age(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """How many whole days each project's open issues have waited up to ``as_of``."""
+    issues = read_table(spark, data_dir, "issues", ["issue_key", "project_name", "created", "resolutiondate"])
+    open_issues = issues.where("project_name is not null and coalesce(resolutiondate, '') = ''").dropDuplicates(["issue_key"])
+    aged = open_issues.withColumn("days", days_since(parse_instant("created"), F.lit(as_of).cast("date"))).where("days >= 0")
+    # One row per project and number of days; medians are taken from these counts.
+    counts = aged.groupBy(F.col("project_name").alias("project"), "days").agg(F.count(F.lit(1)).alias("issues"), F.min("issue_key").alias("first_key"))
+    oldest = counts.groupBy("project").agg(F.sum("issues").alias("open_issues"), F.max("days").alias("oldest_days"), F.max_by("first_key", "days").alias("oldest_issue"))
+    medians = medians_of_counts(counts, "project", "days", "issues", "median_days")
+    return oldest.join(medians, "project").select("project", "open_issues", "median_days", "oldest_days", "oldest_issue")
+
+
+ISSUE_OPEN_AGE_SQL = """
+WITH o AS (
+  SELECT DISTINCT ON (issue_key) issue_key, project_name AS project,
+         DATE '2026-07-01' - CAST(try_strptime(created, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS DATE) AS days
+  FROM issues WHERE COALESCE(resolutiondate, '') = '')
+SELECT project, COUNT(*) AS open_issues, quantile_cont(days, 0.5) AS median_days, CAST(MAX(days) AS INTEGER) AS oldest_days,
+       arg_min(issue_key, (-days, issue_key)) AS oldest_issue
+FROM o WHERE days >= 0 GROUP BY project
+"""
+
+
+def backlog_by_month(export: DataFrame) -> DataFrame:
+    """Issues opened and resolved per project and month, and those still open at the month's end.
+
+    ``export`` has the tracker's columns as text.  Months run from a project's first issue to the
+    newest issue of all projects, quiet ones included.
+    """
+    timed = export.dropDuplicates(["issue_key"]).withColumn("opened_at", parse_instant("created")).withColumn("closed_at", parse_instant("resolutiondate"))
+    still_open = F.coalesce("resolutiondate", F.lit("")) == ""
+    used = timed.where(F.col("project_name").isNotNull() & F.col("opened_at").isNotNull() & (still_open | (F.col("closed_at") >= F.col("opened_at"))))
+    event = lambda at, opened: F.struct(F.to_date(F.date_trunc("month", at)).alias("month"), F.lit(opened).alias("opened"), F.lit(1 - opened).alias("resolved"))
+    events = used.select(F.col("project_name").alias("project"), F.explode(F.array(event("opened_at", 1), event("closed_at", 0))).alias("e"))
+    flow = events.select("project", "e.*").where("month is not null").groupBy("project", "month").agg(F.sum("opened").alias("opened"), F.sum("resolved").alias("resolved"))
+    newest = flow.where("opened > 0").select(F.max("month")).scalar()
+    months = flow.groupBy("project").agg(F.min("month").alias("first")).select("project", F.explode(F.sequence("first", newest, F.expr("interval 1 month"))).alias("month"))
+    filled = months.join(flow, ["project", "month"], "left").na.fill(0, ["opened", "resolved"])
+    so_far = Window.partitionBy("project").orderBy("month")
+    return filled.withColumn("open_at_end", F.sum(F.col("opened") - F.col("resolved")).over(so_far))
+
+
+ISSUE_BACKLOG_BY_MONTH_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (issue_key) project_name AS project, try_strptime(created, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS a,
+         try_strptime(resolutiondate, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS b, COALESCE(resolutiondate, '') = '' AS still_open
+  FROM issues),
+u AS (SELECT project, CAST(date_trunc('month', a) AS DATE) AS a, CAST(date_trunc('month', b) AS DATE) AS b FROM t WHERE a IS NOT NULL AND (still_open OR b >= a)),
+m AS (SELECT project, CAST(unnest(generate_series(MIN(a), (SELECT MAX(a) FROM u), INTERVAL 1 MONTH)) AS DATE) AS month FROM u GROUP BY project)
+SELECT project, month, (SELECT COUNT(*) FROM u WHERE u.project = m.project AND u.a = m.month) AS opened,
+       (SELECT COUNT(*) FROM u WHERE u.project = m.project AND u.b = m.month) AS resolved,
+       (SELECT COUNT(*) FROM u WHERE u.project = m.project AND u.a <= m.month AND (u.b IS NULL OR u.b > m.month)) AS open_at_end
+FROM m
+"""

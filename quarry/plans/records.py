@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import same_letters, without_accents
 from quarry.operators.records import (
     batch_summary,
     read_task_lines,
@@ -138,3 +141,21 @@ WITH t AS (
   FROM task_lines)
 SELECT file_id, line_no, task FROM t WHERE task <> '' AND NOT starts_with(task, '#')
 """
+
+
+def payments_payer_search(spark: SparkSession, data_dir: str, cities: Sequence[str] = ("Rio Frio", "Villa Cespedes", "Montecal"),
+                          whole: str = "ÑECO.Durango", prefix: str = "Saúl") -> DataFrame:
+    """Payments in cities typed without accents, by payers of this name or whose name begins so, in any case."""
+    payments = read_table(spark, data_dir, "payments", ["txn_id", "user_name", "city"])
+    in_city = without_accents("city").isin(*[without_accents(F.lit(c)) for c in cities])
+    name = F.col("user_name")
+    matched = F.when(name.rlike(same_letters(whole)), "whole").when(name.rlike(same_letters(prefix, whole=False)), "prefix")
+    return payments.where(in_city).withColumn("matched", matched).where("matched is not null")
+
+
+PAYMENTS_PAYER_SEARCH_SQL = """
+WITH p AS (SELECT *, lower(nfc_normalize(user_name)) AS name FROM payments
+           WHERE strip_accents(city) IN ('Rio Frio', 'Villa Cespedes', 'Montecal'))
+SELECT txn_id, user_name, city, CASE WHEN name = lower('ÑECO.Durango') THEN 'whole' ELSE 'prefix' END AS matched
+FROM p WHERE name = lower('ÑECO.Durango') OR starts_with(name, lower('Saúl'))
+"""

@@ -8,9 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.logs import alert_line, error_alerts, error_report, error_stats, is_error, with_event_time
+from quarry.operators.logs import (
+    alert_line, error_alerts, error_report, error_stats, is_error, sessions, typed_requests, with_event_time,
+)
 from quarry.session import ensure_checkpoint_dir, work_root
-from quarry.sources.sinks import write_text_files
+from quarry.sources.sinks import append_by_day, append_new, write_text_files
 from quarry.sources.tables import read_table
 
 LOG_COLUMNS = ["log_id", "ts", "method", "endpoint", "status", "duration_ms", "user_id"]
@@ -169,3 +171,55 @@ SELECT path, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status >= 400) / COUNT
        quantile_cont(duration_ms, 0.5) AS median_ms, quantile_cont(duration_ms, 0.95) AS p95_ms
 FROM l GROUP BY path
 """
+
+
+REQUEST_COLUMNS = ["log_id", "requested_at", "method", "endpoint", "status", "duration_ms", "user_id"]
+
+
+def load_requests(logs: DataFrame, path: str) -> None:
+    """Add a delivered log to the stored requests, by day; lines without a valid time go to the rejects.
+
+    Requests that are stored already are not added again, so a log can be delivered twice.
+    """
+    spark = logs.sparkSession
+    ensure_checkpoint_dir(spark)
+    typed = typed_requests(logs)
+    append_by_day(typed.where("requested_at is not null").select(*REQUEST_COLUMNS), f"{path}/requests", "log_id", "requested_at")
+    append_new(typed.where("requested_at is null").select("log_id", "ts"), f"{path}/rejects", "log_id")
+
+
+def request_log_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the request log into the stored requests and return them."""
+    path = path or work_root(spark, "request_log_load", data_dir)
+    load_requests(_log(spark, data_dir), path)
+    return spark.read.parquet(f"{path}/requests").select(*REQUEST_COLUMNS)
+
+
+_REQUESTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (log_id) *, COALESCE(try_strptime(ts, '%Y-%m-%d %H:%M:%S'), try_strptime(ts, '%Y-%m-%dT%H:%M:%SZ')) AS requested_at,
+         lower(split_part(endpoint, '?', 1)) AS path
+  FROM request_log),
+r AS (
+  SELECT log_id, requested_at, upper(method) AS method,
+         CASE WHEN path <> '' AND rtrim(path, '/') = '' THEN '/' ELSE rtrim(path, '/') END AS endpoint, status, duration_ms, user_id
+  FROM t WHERE requested_at IS NOT NULL)
+"""
+
+REQUEST_LOG_LOAD_SQL = _REQUESTS_SQL + "SELECT * FROM r"
+
+
+def request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, from the requests as the log load types them."""
+    return sessions(typed_requests(_log(spark, data_dir)).where("requested_at is not null"))
+
+
+REQUEST_SESSIONS_SQL = _REQUESTS_SQL + """
+, o AS (SELECT *, COALESCE(requested_at - LAG(requested_at) OVER w > INTERVAL 30 MINUTE, true) AS opens
+        FROM r WHERE user_id IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY requested_at, log_id)),
+s AS (SELECT *, SUM(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY requested_at, log_id) AS session FROM o)
+SELECT user_id, session, MIN(requested_at) AS started_at, MAX(requested_at) AS ended_at, COUNT(*) AS requests,
+       COUNT(*) FILTER (WHERE status >= 400) AS errors, arg_min(endpoint, (requested_at, log_id)) AS entry_endpoint,
+       arg_max(endpoint, (requested_at, log_id)) AS exit_endpoint
+FROM s GROUP BY user_id, session
+"""

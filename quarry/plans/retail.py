@@ -420,3 +420,34 @@ SELECT * FROM (
   FROM orders WHERE o_totalprice IS NOT NULL) t
 WHERE position <= 3
 """
+
+
+def quarterly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per region and quarter beside the same quarter of the year before.
+
+    Orders are summed by customer and quarter before the joins.  The year before is found by date, so
+    a quarter without orders shifts nothing.
+    """
+    orders = read_table(spark, data_dir, "orders", ["o_custkey", "o_orderdate", "o_totalprice"])
+    sums = (orders.where("o_orderdate is not null and o_totalprice is not null")
+            .groupBy("o_custkey", F.trunc("o_orderdate", "quarter").alias("quarter"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.sum(money("o_totalprice")).alias("total")))
+    customers = read_table(spark, data_dir, "customer", ["c_custkey", "c_nationkey"])
+    nations = read_table(spark, data_dir, "nation", ["n_nationkey", "n_regionkey"])
+    regions = read_table(spark, data_dir, "region", ["r_regionkey", "r_name"])
+    placed = (sums.join(customers, F.col("o_custkey") == F.col("c_custkey")).join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+              .join(regions, F.col("n_regionkey") == F.col("r_regionkey")))
+    now = placed.groupBy(F.col("r_name").alias("region"), "quarter").agg(F.sum("orders").alias("orders"), F.sum("total").cast("decimal(38,2)").alias("total"))
+    before = now.select("region", F.add_months("quarter", 12).alias("quarter"), F.col("total").alias("year_before"))
+    return now.join(before, ["region", "quarter"], "left").withColumn("change", (F.col("total") - F.col("year_before")).cast("decimal(38,2)"))
+
+
+QUARTERLY_REGION_SALES_SQL = """
+WITH q AS (
+  SELECT r_name AS region, CAST(date_trunc('quarter', o_orderdate) AS DATE) AS quarter, COUNT(*) AS orders,
+         CAST(SUM(CAST(o_totalprice AS DECIMAL(15,2))) AS DECIMAL(38,2)) AS total
+  FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+  WHERE o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL GROUP BY 1, 2)
+SELECT q.*, b.total AS year_before, q.total - b.total AS change
+FROM q LEFT JOIN q b ON b.region = q.region AND b.quarter = q.quarter - INTERVAL 1 YEAR
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -47,6 +48,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def append_by_day(rows: DataFrame, path: str, key: str, time: str) -> None:
+    """Append rows to a table stored by day, but for those whose ``key`` it has already.
+
+    Only the days that ``rows`` touches are compared.  Rows are dealt out by time, so a busy day is
+    written by several tasks and each task writes few days.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("day", F.to_date(time))
+    if _exists(spark, path):
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        stored = spark.read.parquet(path).where(F.col("day").between(F.lit(first), F.lit(last)))
+        rows = rows.join(stored.select(key), key, "left_anti")
+    rows.repartitionByRange(time, key).write.mode("append").partitionBy("day").parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, key: str) -> None:
+    """Append rows to a stored table, but for those whose ``key`` it has already."""
+    if _exists(rows.sparkSession, path):
+        rows = rows.join(rows.sparkSession.read.parquet(path).select(key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def append_json_lines(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Append records as JSON Lines, skipping records whose key the log already holds.
 

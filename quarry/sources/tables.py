@@ -25,7 +25,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
         reader = reader.schema(TABLE_SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
-
-
-def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    return {n: read_table(spark, data_dir, n) for n in names}

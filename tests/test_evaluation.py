@@ -238,3 +238,15 @@ def test_grounding_check_covers_runs_and_recorded_answers(spark, mid_dir):
     for rule in ("year_in_evidence", "category_in_evidence"):
         assert {r[rule] for r in rows} == {True, False}
     assert {r["year_in_evidence"] for r in rows if r["run_id"] is not None and r["year"]} == {True, False}
+
+
+def test_judge_agreement_counts_every_graded_run(spark, mid_dir):
+    from collections import Counter
+
+    accepted = {r.run_id: any(a.accepted for a in r.attempts or []) for r in spark.read.parquet(f"{mid_dir}/agent_runs.parquet").collect()}
+    kinds = {r.check_id: r.kind for r in spark.read.parquet(f"{mid_dir}/eval_tasks.parquet").collect()}
+    want = Counter((kinds[r.check_id], accepted[r.run_id], r.passed) for r in evaluation.run_output_grading(spark, mid_dir).collect())
+    rows = evaluation.judge_agreement(spark, mid_dir).collect()
+    assert {(r.kind, r.accepted, r.passed): r.runs for r in rows} == want
+    for r in rows:
+        assert abs(r.share - r.runs / sum(n for k, n in want.items() if k[:2] == (r.kind, r.accepted))) < 1e-12

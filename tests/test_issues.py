@@ -18,6 +18,7 @@ CASES = [
     (issues.issue_priority_ladder, issues.ISSUE_PRIORITY_LADDER_SQL),
     (issues.issue_quartiles, issues.ISSUE_QUARTILES_SQL),
     (issues.issue_project_search, issues.ISSUE_PROJECT_SEARCH_SQL),
+    (issues.issue_open_age, issues.ISSUE_OPEN_AGE_SQL),
 ]
 
 

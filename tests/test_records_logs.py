@@ -11,6 +11,7 @@ CASES = [
     (records.payments_valid_total, records.PAYMENTS_VALID_TOTAL_SQL),
     (records.payments_batch_summary, records.PAYMENTS_BATCH_SUMMARY_SQL),
     (records.people_csv_rejects, records.PEOPLE_CSV_REJECTS_SQL),
+    (records.payments_payer_search, records.PAYMENTS_PAYER_SEARCH_SQL),
     (records.task_list_read, records.TASK_LIST_READ_SQL),
     (requests.request_error_alerts, requests.REQUEST_ERROR_ALERTS_SQL),
     (requests.request_error_stats_daily, requests.REQUEST_ERROR_STATS_DAILY_SQL),
@@ -94,3 +95,12 @@ def test_report_day_without_durations(spark):
     assert "Duracion promedio: 120.00\nEndpoint mas lento: /a\n" in got["2026-01-01"]
     assert "[ALERTA] 2026-01-02 09:00:00 | status 404 | /c | Nonems" in got["2026-01-02"]
     assert "Total de errores: 8\nDuracion promedio: 0.12\n" in got["2026-01-03"]
+
+
+def test_payer_search_tells_accents_from_case(spark, scratch_dir):
+    # Made-up payers and cities; some letters carry their accent as a mark of its own.
+    rows = [(1, "ñeco_d%", "Río Frío"), (2, "ÑECO_D%", "Río Frio"), (3, "neco_d%", "Rio Frio"), (4, "ñecoxdz", "Rio Frio"), (5, "SAÚL!", "Rio Frio"),
+            (6, "saúĺ", "Rio Frio"), (7, "Saul", "Rio Frio"), (8, " Saúl", "Rio Frio"), (9, "Saúl", "rio frio"), (10, None, "Rio Frio"), (11, "Saúl", None)]
+    spark.createDataFrame(rows, "txn_id long, user_name string, city string").write.parquet(f"{scratch_dir}/payments.parquet")
+    found = records.payments_payer_search(spark, scratch_dir, ["Rio Frio"], "Ñeco_d%", "Saúl").collect()
+    assert {(r.txn_id, r.matched) for r in found} == {(1, "whole"), (2, "whole"), (5, "prefix")}

@@ -21,6 +21,7 @@ CASES = [
     (retail.order_rank_in_customer, retail.ORDER_RANK_IN_CUSTOMER_SQL),
     (retail.orders_with_group_avg, retail.ORDERS_WITH_GROUP_AVG_SQL),
     (retail.top_orders_per_priority, retail.TOP_ORDERS_PER_PRIORITY_SQL),
+    (retail.quarterly_region_sales, retail.QUARTERLY_REGION_SALES_SQL),
     (order_periods.recent_orders, order_periods.RECENT_ORDERS_SQL),
     (order_periods.monthly_order_totals, order_periods.MONTHLY_ORDER_TOTALS_SQL),
     (order_periods.weekday_order_totals, order_periods.WEEKDAY_ORDER_TOTALS_SQL),
