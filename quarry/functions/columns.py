@@ -26,10 +26,27 @@ def money(col: str | Column) -> Column:
 VALID_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def valid_amount(col: str | Column, scale: int = 2) -> Column:
-    """Decimal value of a text amount, NULL when the text is not a valid amount."""
+def valid_amount(col: str | Column) -> Column:
+    """Value of a text amount as the whole number below it (``whole``, up to 38 digits) and the
+    ``rest`` from 0 to 1, NULL when the text is not a valid amount.
+
+    Kept apart, amounts with many digits before or after the point add up exactly.
+    """
     text = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(" "))
-    return F.when(text.rlike(VALID_AMOUNT_PATTERN), text.try_cast(f"decimal(38,{scale})"))
+    digits = F.ltrim(text, F.lit("-"))
+    whole = F.substring_index(digits, ".", 1).try_cast("decimal(38,0)")
+    rest = F.concat(F.lit("0."), F.when(digits.contains("."), F.substring_index(digits, ".", -1)).otherwise("0")).cast("decimal(28,27)")
+    below = F.when(rest > 0, whole + 1).otherwise(whole).cast("decimal(38,0)")
+    value = F.when(text.startswith("-"), F.struct((-below).alias("whole"), F.when(rest > 0, 1 - rest).otherwise(rest).cast("decimal(28,27)").alias("rest")))
+    return F.when(text.rlike(VALID_AMOUNT_PATTERN) & whole.isNotNull(), value.otherwise(F.struct(whole.alias("whole"), rest.alias("rest"))))
+
+
+def total_amount(value: str) -> Column:
+    """Sum of valid amounts with two places, rounded half away from zero."""
+    rest = F.sum(f"{value}.rest")
+    whole, rest = F.sum(f"{value}.whole") + F.floor(rest), rest - F.floor(rest)
+    cents = F.when(whole < 0, 1 - F.round(1 - rest, 2)).otherwise(F.round(rest, 2))
+    return (whole.cast("decimal(38,0)") + cents.cast("decimal(4,2)")).cast("decimal(38,2)")
 
 
 def half_up(col: Column, places: int, as_type: str) -> Column:

@@ -36,52 +36,31 @@ def strict_loads(text: str):
     return json.loads(text, parse_constant=_reject_constant)
 
 
-def _balanced_end(text: str, start: int) -> int | None:
-    """Index of the brace closing the one at ``start``, ignoring braces inside strings."""
-    depth = 0
-    in_string = False
-    escaped = False
-    for i in range(start, len(text)):
-        ch = text[i]
-        if in_string:
-            if escaped:
-                escaped = False
-            elif ch == "\\":
-                escaped = True
-            elif ch == '"':
-                in_string = False
-        elif ch == '"':
-            in_string = True
-        elif ch == "{":
-            depth += 1
-        elif ch == "}":
-            depth -= 1
-            if depth == 0:
-                return i
-    return None
+# A brace that can open an object: a name or the closing brace follows.
+_OPENING = re.compile(r'\{(?=[ \t\n\r]*["}])')
 
 
 def first_object(text: str) -> str | None:
-    """The whole text if it is a JSON object, else the first balanced ``{...}`` span that is."""
-    try:
-        if isinstance(strict_loads(text), dict):
-            return text
-    except (ValueError, RecursionError):
-        pass
-    start = text.find("{")
-    while start != -1:
-        end = _balanced_end(text, start)
-        if end is not None:
-            span = text[start:end + 1]
-            try:
-                if isinstance(strict_loads(span), dict):
-                    return span
-            except (ValueError, RecursionError):
-                pass
-        start = text.find("{", start + 1)
+    """The whole text if it is a JSON object, else the first part from a ``{`` on that is one.
+
+    A text with an object nested too deeply to be read has none.
+    """
+    decoder, last = json.JSONDecoder(parse_constant=_reject_constant), text.rfind("}")
+    for opening in _OPENING.finditer(text, 0, last + 1):
+        try:
+            return text[opening.start():decoder.raw_decode(text, opening.start())[1]]
+        except ValueError:
+            continue
+        except RecursionError:
+            return None
     return None
 
 
+def storable(text: str) -> str:
+    """The text with U+FFFD for halves of a character, which JSON escapes can give and no table can hold."""
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 _NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?\s*", re.IGNORECASE)
 
 
@@ -89,7 +68,7 @@ def answer_text(value) -> str:
     """A reply value as trimmed text: strings as they are, null as '', anything else as JSON."""
     if value is None:
         return ""
-    return (value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)).strip()
+    return storable(value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)).strip()
 
 
 def confidence(value) -> float:
@@ -183,7 +162,7 @@ def answer_fields(payload: pd.Series) -> pd.DataFrame:
             continue
         rows.append((True, answer_text(obj.get("answer")), citation_list(obj.get("citations")),
                      confidence(obj.get("confidence")), flag(obj.get("insufficient_evidence")),
-                     json.dumps(obj, ensure_ascii=False)))
+                     storable(json.dumps(obj, ensure_ascii=False))))
     return pd.DataFrame(rows, columns=["has_answer", "answer", "citations", "confidence", "insufficient",
                                        "object_json"])
 

@@ -55,12 +55,13 @@ TEXT_VERDICT = r"(?im)^[ \t]*VERDICT:[ \t]*(ACCEPT|REJECT)[ \t]*$"
 def normalize_verdicts(extracted: DataFrame, answers: DataFrame) -> DataFrame:
     """ACCEPT or REJECT per judge reply, with the form it came in and whether it was forced.
 
-    A JSON ``verdict`` wins; else the last ``VERDICT: ...`` line of the text; else REJECT.  An
+    A JSON ``verdict`` wins; else the last ``VERDICT: ...`` line outside reasoning blocks; else REJECT.  An
     ACCEPT of an insufficient executor answer (same run and attempt) becomes a forced REJECT.
     """
     value = verdict_value(F.when(F.col("kind") == "json", F.col("payload")))
     raw = F.upper(trim_unicode(F.col("_v")))
-    lines = F.regexp_extract_all(F.coalesce(F.col("raw_text"), F.lit("")), F.lit(TEXT_VERDICT), 1)
+    said = F.regexp_replace(F.coalesce(F.col("raw_text"), F.lit("")), THINK_BLOCK, "")
+    lines = F.regexp_extract_all(said, F.lit(TEXT_VERDICT), 1)
     last_line = F.upper(F.try_element_at(F.col("_lines"), F.lit(-1)))
     with_v = extracted.withColumn("_v", value).withColumn("_lines", lines)
     verdict = (F.when(F.col("_v").isNotNull(), F.when(raw.isin("ACCEPT", "REJECT"), raw).otherwise("REJECT"))

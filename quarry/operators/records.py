@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import trim_unicode, valid_amount
-
-AMOUNT_SCALE = 10
+from quarry.functions.columns import total_amount, trim_unicode, valid_amount
 
 
 def with_amount(df: DataFrame, text_col: str, name: str = "value") -> DataFrame:
     """Add the exact decimal value of a text amount, NULL when it is not a valid amount."""
-    return df.withColumn(name, valid_amount(text_col, AMOUNT_SCALE))
+    return df.withColumn(name, valid_amount(text_col))
 
 
 def tolerant_total(df: DataFrame, keys: Sequence[str], value: str = "value") -> DataFrame:
@@ -27,13 +25,13 @@ def tolerant_total(df: DataFrame, keys: Sequence[str], value: str = "value") ->
     for k in keys:
         valid = valid.filter(F.col(k).isNotNull())
     return valid.groupBy(*keys).agg(
-        F.sum(value).cast("decimal(38,2)").alias("total"), F.count(F.lit(1)).alias("payments"))
+        total_amount(value).alias("total"), F.count(F.lit(1)).alias("payments"))
 
 
 def tolerant_grand_total(df: DataFrame, value: str = "value") -> DataFrame:
     """One row: total of valid amounts (0 when none), their count and the skipped count."""
     return df.agg(
-        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("total"),
+        F.coalesce(total_amount(value), F.lit(0).cast("decimal(38,2)")).alias("total"),
         F.count(value).alias("payments"),
         F.count_if(F.col(value).isNull()).alias("skipped"),
     )

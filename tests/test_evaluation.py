@@ -250,3 +250,23 @@ def test_judge_agreement_counts_every_graded_run(spark, mid_dir):
     assert {(r.kind, r.accepted, r.passed): r.runs for r in rows} == want
     for r in rows:
         assert abs(r.share - r.runs / sum(n for k, n in want.items() if k[:2] == (r.kind, r.accepted))) < 1e-12
+
+
+def test_broken_replies_neither_fail_nor_stall(spark):
+    import time
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.evaluation import extract_answers, normalize_answers, normalize_verdicts
+
+    # Made-up replies: half an emoji, long runs of braces, a stray quote, and a verdict inside reasoning.
+    texts = [r'{"answer": "a\ud83d", "citations": ["\udc00"]}', "{" * 100_000 + '{"answer": "b"}', '{"a":' * 100_000, '{"a":' * 100_000 + "}", 'say "{" {"answer": "c}"} {',
+             "<think>\nVERDICT: ACCEPT\n</think>\nVERDICT: REJECT\n<think>\nVERDICT: ACCEPT\n</think>"]
+    rows = [(i, i, 1, "executor", t, True, None) for i, t in enumerate(texts)]
+    replies = extract_answers(spark.createDataFrame(rows, "reply_id long, run_id long, attempt int, role string, raw_text string, call_ok boolean, error string"))
+    began = time.time()
+    found = {r.reply_id: r for r in normalize_answers(replies).collect()}
+    assert time.time() - began < 30
+    assert [found[i].answer for i in (0, 1, 4)] == ["a�", "b", "c}"] and found[0].citations == ["�"] and found[2].kind == found[3].kind == "plain"
+    verdicts = normalize_verdicts(replies.where("reply_id = 5"), normalize_answers(replies).where(F.lit(False)))
+    assert verdicts.first().verdict == "REJECT"

@@ -104,3 +104,15 @@ def test_payer_search_tells_accents_from_case(spark, scratch_dir):
     spark.createDataFrame(rows, "txn_id long, user_name string, city string").write.parquet(f"{scratch_dir}/payments.parquet")
     found = records.payments_payer_search(spark, scratch_dir, ["Rio Frio"], "Ñeco_d%", "Saúl").collect()
     assert {(r.txn_id, r.matched) for r in found} == {(1, "whole"), (2, "whole"), (5, "prefix")}
+
+
+def test_long_amounts_count_and_round_once(spark):
+    from decimal import Decimal
+
+    from quarry.operators.records import tolerant_total, with_amount
+
+    big = "9" * 35
+    cases = {"long": [big, "1", "-0.5"], "half": ["0.004", "0.001"], "minus": ["-1.005"], "mixed": ["1", "-0.005"], "less": ["-3", "0.995", "0"], "tiny": ["0.0049999999999"], "none": ["x"]}
+    rows = [(k, a) for k, amounts in cases.items() for a in amounts]
+    totals = {r.k: r.total for r in tolerant_total(with_amount(spark.createDataFrame(rows, "k string, amount string"), "amount"), ["k"]).collect()}
+    assert totals == {"long": Decimal(big + ".5"), "half": Decimal("0.01"), "minus": Decimal("-1.01"), "mixed": Decimal("1.00"), "less": Decimal("-2.01"), "tiny": Decimal("0.00")}
