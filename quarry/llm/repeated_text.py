@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,14 +53,23 @@ def repeated_anchors(docs: DataFrame, text_col: str) -> np.ndarray:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sketch = np.zeros((2, 2**SKETCH_BITS), np.uint8)
+        sketch, held, size = np.zeros((2, 2**SKETCH_BITS), np.uint8), [], 0
+
+        def add() -> None:
+            for row in range(2 if held else 0):
+                cells, times = np.unique(_cells(np.concatenate(held), row), return_counts=True)
+                sketch[row, cells] = np.minimum(2, sketch[row, cells] + np.minimum(times, 2))
+
         for batch in batches:
             for text in batch["text"]:
                 best, at = anchors(word_hashes(text))
-                best = best[np.unique(at, return_index=True)[1]]
-                for row in range(2):
-                    cells, times = np.unique(_cells(best, row), return_counts=True)
-                    sketch[row, cells] = np.minimum(2, sketch[row, cells] + np.minimum(times, 2))
+                # An anchor counts once for all windows that it stands for, which are neighbours.
+                held.append(best[np.append(True, at[1:] != at[:-1])[: len(at)]])
+                size += len(held[-1])
+                if size > SLICE:
+                    add()
+                    held, size = [], 0
+        add()
         for block, part in enumerate(sketch.reshape(-1, _BLOCK)):
             if part.any():
                 yield pd.DataFrame({"block": [block], "once": [np.flatnonzero(part == 1).astype(np.uint32).tobytes()],
@@ -92,13 +101,26 @@ def _may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found
 
 
+def anchor_hashes(words: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
+    """The hashes that `anchors` gives, without their places."""
+    lowest, span = window_hashes(words, ANCHOR_WORDS), 1
+    wanted = size - ANCHOR_WORDS + 1
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    while span < wanted:
+        # The smallest of `span` neighbours, joined with those that follow or overlap it.
+        step = min(span, wanted - span)
+        lowest, span = np.minimum(lowest[:-step], lowest[step:]), span + step
+    return lowest
+
+
 def _window_keys(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit hashes of the window at each of these places."""
+    """Two hashes of the window at each of these places, with different multipliers."""
     first, second = np.zeros((2, len(at)), np.uint64)
     for j in range(WINDOW_WORDS):
         word = words[at + j]
-        first, second = mix(first * np.uint64(3) + word), (second + word) * np.uint64(0xD6E8FEB86659FD93) ^ (second >> np.uint64(29))
-    return first.view(np.int64), mix(second).view(np.int64)
+        first, second = first * np.uint64(0x9E3779B97F4A7C15) + word, second * np.uint64(0xD6E8FEB86659FD93) + word
+    return mix(first).view(np.int64), mix(second).view(np.int64)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,30 +131,39 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id and text are one document and come out alike; of rows that share only the id, the one with
     the smaller text hash is earlier.  Windows are told apart by 128 bits of hash.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col))
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held, size = [], 0
-            for doc, text_hash, text in zip(batch["id"], batch["text_hash"], batch["text"]):
+            held, places, owners, size = [], [], [], 0
+
+            def found() -> pd.DataFrame:
+                first, second = np.concatenate(held, axis=1)
+                rows = batch[["id", "text_hash"]].iloc[np.repeat(owners, list(map(len, places)))]
+                return rows.assign(window=first, check=second, start=np.concatenate(places))
+
+            for owner, text in enumerate(batch["text"]):
                 words = word_hashes(text)
-                at = np.flatnonzero(_may_repeat(bits.value, anchors(words)[0]))
+                at = np.flatnonzero(_may_repeat(bits.value, anchor_hashes(words)))
                 for some in np.split(at, range(SLICE, len(at), SLICE)):
-                    first, second = _window_keys(words, some)
-                    held.append(pd.DataFrame({"id": doc, "text_hash": text_hash, "window": first, "check": second, "start": some.astype(np.int32)}))
+                    held.append(np.stack(_window_keys(words, some)))
+                    places.append(some)
+                    owners.append(owner)
                     size += len(some)
                     if size >= SLICE:
-                        yield pd.concat(held)
-                        held, size = [], 0
+                        yield found()
+                        held, places, owners, size = [], [], [], 0
             if size:
-                yield pd.concat(held)
-
-    # As text, an id keeps all its digits beside null ids.
-    windows = (keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text")
-               .mapInPandas(suspects, "id string, text_hash long, window long, check long, start int")
-               .select(F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start").checkpoint())
+                yield found()
+
+    # As text, an id keeps all its digits beside null ids.  Parquet holds the windows of a document in
+    # little more than their hashes.
+    path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/suspect-windows-{uuid.uuid4().hex}"
+    schema = "id string, text_hash long, window long, check long, start int"
+    keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text").mapInPandas(suspects, schema).write.parquet(path)
+    windows = docs.sparkSession.read.schema(schema).parquet(path).select(
+        F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start")
     first = windows.groupBy("window", "check").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
     later = (windows.join(first.drop("times"), ["window", "check"]).where(F.struct("doc", "start") > F.col("first"))
              .groupBy("doc").agg(F.collect_set("start").alias("starts")))

@@ -179,6 +179,12 @@ def test_repeated_windows_match_a_plain_search(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeated_text.remove_repeated(docs).collect()} == expected
 
 
+def test_anchor_hashes_are_those_of_the_anchors():
+    for n in (0, 19, 20, 21, 200):
+        words = repeated_text.word_hashes(prose(n, n))
+        assert repeated_text.anchor_hashes(words).tolist() == repeated_text.anchors(words)[0].tolist()
+
+
 def test_spans_stand_in_order_of_start_and_kind(spark):
     # Made-up addresses: each mail name begins with an IP address, beside a term that gives it away.
     texts = [f"zorblat {prose(s, 20)} 10.0.0.7@mail.test" for s in range(5)] + [prose(s + 100, 50) for s in range(30)]
