@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,8 +45,8 @@ def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
     return (mix(hashes + np.uint64(row)) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def repeated_anchors(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Count-min sketch of all anchors as bits: may this anchor occur twice or more?
+def repeated_hashes(rows: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.ndarray]]) -> np.ndarray:
+    """Count-min sketch of the hashes that `hashes` takes from batches of rows, as bits: may one occur twice or more?
 
     Each task counts into a sketch of its own; the sketches are merged block by block on the
     executors.  Counts are never too low, so no repeated window is lost.
@@ -61,11 +61,9 @@ def repeated_anchors(docs: DataFrame, text_col: str) -> np.ndarray:
                 sketch[row, cells] = np.minimum(2, sketch[row, cells] + np.minimum(times, 2))
 
         for batch in batches:
-            for text in batch["text"]:
-                best, at = anchors(word_hashes(text))
-                # An anchor counts once for all windows that it stands for, which are neighbours.
-                held.append(best[np.append(True, at[1:] != at[:-1])[: len(at)]])
-                size += len(held[-1])
+            for some in hashes(batch):
+                held.append(some)
+                size += len(some)
                 if size > SLICE:
                     add()
                     held, size = [], 0
@@ -87,12 +85,19 @@ def repeated_anchors(docs: DataFrame, text_col: str) -> np.ndarray:
             yield pd.DataFrame({"block": [block], "bits": [np.packbits(counts == 2).tobytes()]})
 
     bits = np.zeros((2 * 2**SKETCH_BITS // _BLOCK, _BLOCK // 8), np.uint8)
-    parts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "block int, once binary, more binary")
+    parts = rows.mapInPandas(count, "block int, once binary, more binary")
     for block, part in parts.repartition("block").mapInPandas(merge, "block int, bits binary").toLocalIterator():
         bits[block] = np.frombuffer(part, np.uint8)
     return bits.reshape(2, -1)
 
 
+def _anchors_of_texts(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+    for text in batch["text"]:
+        best, at = anchors(word_hashes(text))
+        # An anchor counts once for all windows that it stands for, which are neighbours.
+        yield best[np.append(True, at[1:] != at[:-1])[: len(at)]]
+
+
 def _may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     found = np.ones(len(hashes), bool)
     for row in range(2):
@@ -131,7 +136,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     id and text are one document and come out alike; of rows that share only the id, the one with
     the smaller text hash is earlier.  Windows are told apart by 128 bits of hash.
     """
-    bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col))
+    share = docs.sparkSession.sparkContext.broadcast
+    bits = share(repeated_hashes(docs.select(F.col(text_col).alias("text")), _anchors_of_texts))
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,7 +168,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/suspect-windows-{uuid.uuid4().hex}"
     schema = "id string, text_hash long, window long, check long, start int"
     keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text").mapInPandas(suspects, schema).write.parquet(path)
-    windows = docs.sparkSession.read.schema(schema).parquet(path).select(
+    written = docs.sparkSession.read.schema(schema).parquet(path)
+    # Texts can share an anchor and no window around it, so the windows are counted in the same way.
+    window_bits = share(repeated_hashes(written.select("window"), lambda batch: iter([batch["window"].to_numpy(np.int64).view(np.uint64)])))
+
+    @F.pandas_udf("boolean")
+    def may_repeat(window: pd.Series) -> pd.Series:
+        return pd.Series(_may_repeat(window_bits.value, window.to_numpy(np.int64).view(np.uint64)))
+
+    windows = written.where(may_repeat("window")).select(
         F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start")
     first = windows.groupBy("window", "check").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
     later = (windows.join(first.drop("times"), ["window", "check"]).where(F.struct("doc", "start") > F.col("first"))
