@@ -120,7 +120,7 @@ def _window_keys(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     for j in range(WINDOW_WORDS):
         word = words[at + j]
         first, second = first * np.uint64(0x9E3779B97F4A7C15) + word, second * np.uint64(0xD6E8FEB86659FD93) + word
-    return mix(first).view(np.int64), mix(second).view(np.int64)
+    return mix(first).view(np.int64), (mix(second) >> np.uint64(32)).astype(np.uint32).view(np.int32).astype(np.int64)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,7 +129,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A word goes if a window of 20 words covers it whose words also start earlier: in a document of
     smaller id, or before it in the same one.  Null and empty texts have no words.  Rows equal in
     id and text are one document and come out alike; of rows that share only the id, the one with
-    the smaller text hash is earlier.  Windows are told apart by 128 bits of hash.
+    the smaller text hash is earlier.  Windows are told apart by 96 bits of hash.
     """
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col))
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
@@ -160,7 +160,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # As text, an id keeps all its digits beside null ids.  Parquet holds the windows of a document in
     # little more than their hashes.
     path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/suspect-windows-{uuid.uuid4().hex}"
-    schema = "id string, text_hash long, window long, check long, start int"
+    schema = "id string, text_hash long, window long, check int, start int"
     keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text").mapInPandas(suspects, schema).write.parquet(path)
     windows = docs.sparkSession.read.schema(schema).parquet(path).select(
         F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start")
