@@ -153,6 +153,24 @@ def test_edited_copies_are_one_group_with_all_links(spark):
         assert {r.class_id for r in rows} == {0}
 
 
+def test_shared_boilerplate_joins_no_family_and_loses_no_link(spark):
+    # Made-up pages: half of each is one template; every fifth page has an edited copy.
+    template, texts = prose(50, 100), []
+    for i in range(1_000):
+        own = [f"p{i}x{k}" for k in range(100)]
+        texts.append(f"{template} {' '.join(own)}")
+        if i % 5 == 0:
+            own[40] = own[70] = "edited"
+            texts.append(f"{template} {' '.join(own)}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    signed = spark.createDataFrame([(i, near_duplicates.signature(near_duplicates.shingles(t))) for i, t in enumerate(texts)], "text_id long, labels binary")
+    pairs = {(r.a, r.b) for r in near_duplicates._candidates(signed, 0.8).collect()}
+    expected = {(i + 1, i) for i in range(0, len(texts), 6)}
+    assert pairs == expected
+    rows = {r.doc.id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert rows == {i: (i - (i % 6 == 1), int(i % 6 < 2)) for i in range(len(texts))}
+
+
 def test_repeated_windows_are_cut_once(docs, none):
     rows = {}
     for r in repeated_text.remove_repeated(docs).collect():
