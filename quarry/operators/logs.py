@@ -60,6 +60,38 @@ def sessions(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
                         F.col("first.endpoint").alias("entry_endpoint"), F.col("last.endpoint").alias("exit_endpoint"))
 
 
+def error_trend(requests: DataFrame, days: int = 28) -> DataFrame:
+    """Requests and errors per endpoint and day, next to the endpoint's error share over the ``days`` before.
+
+    ``usual_share`` is NULL without requests in that time, ``times_usual`` also if it had no errors.
+    """
+    daily = requests.groupBy("endpoint", F.to_date("requested_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(is_error()).alias("errors"))
+    before = Window.partitionBy("endpoint").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    usual = daily.withColumn("usual_share", F.sum("errors").over(before) / F.sum("requests").over(before))
+    return usual.withColumn("times_usual", F.when(F.col("usual_share") > 0, F.col("errors") / F.col("requests") / F.col("usual_share")))
+
+
+def peak_load(requests: DataFrame) -> DataFrame:
+    """The most requests in progress at one moment of each day, and the first such moment.
+
+    Starts and ends are summed per moment.  The running total is taken within each hour, from the
+    total at its start, so no task sees more than an hour's moments.
+    """
+    begun, ended = F.col("requested_at"), F.expr("timestampadd(MILLISECOND, duration_ms, requested_at)")
+    event = lambda at, change: F.struct(at.cast("timestamp_ntz").alias("at"), F.lit(change).alias("change"))
+    # Requests that last over midnight are in progress on the next days before anything starts there.
+    midnights = F.filter(F.sequence(F.to_date(begun), F.to_date(ended)), lambda day: day > F.to_date(begun))
+    events = F.concat(F.array(event(begun, 1), event(ended, -1)), F.transform(midnights, lambda day: event(day, 0)))
+    moments = (requests.where("duration_ms > 0").select(F.explode(events).alias("event")).groupBy("event.at")
+               .agg(F.sum("event.change").alias("change")).withColumn("hour", F.date_trunc("hour", "at")))
+    hours = moments.groupBy("hour").agg(F.sum("change").alias("change"))
+    before = hours.select("hour", (F.sum("change").over(Window.orderBy("hour")) - F.col("change")).alias("before"))
+    running = F.col("before") + F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    loads = moments.join(before, "hour").select(F.to_date("at").alias("day"), "at", running.alias("load"))
+    return loads.groupBy("day").agg(F.max("load").alias("peak"), F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at")).where("peak > 0")
+
+
 def _text_or_none(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("None"))
 

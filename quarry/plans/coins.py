@@ -504,3 +504,20 @@ SELECT coin_id, date_key, price_usd, LAG(price_usd) OVER w AS previous_price,
             THEN CAST(price_usd - LAG(price_usd) OVER w AS DOUBLE) / CAST(LAG(price_usd) OVER w AS DOUBLE) * 100 END AS change_pct
 FROM f WINDOW w AS (PARTITION BY coin_id ORDER BY date_key)
 """
+
+
+def monthly_candles(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """First, highest, lowest and last price per month of each coin version that was valid on the fact's day."""
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    priced = facts.select("coin_id", day.alias("day"), "price_usd")
+    versions = history.select("coin_id", "version", "name", "symbol", "valid_from", "valid_to")
+    valid = priced.join(versions, "coin_id").where("day between valid_from and valid_to")
+    return valid.groupBy("coin_id", "version", F.to_date(F.date_trunc("month", "day")).alias("month"), "name", "symbol").agg(
+        F.count(F.lit(1)).alias("days"), F.min_by("price_usd", "day").alias("open_usd"), F.max("price_usd").alias("high_usd"),
+        F.min("price_usd").alias("low_usd"), F.max_by("price_usd", "day").alias("close_usd"))
+
+
+def coin_monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price range of each coin under the name and symbol that it had at the time."""
+    store = _warehouse(spark, data_dir)
+    return monthly_candles(store.read("facts"), store.read("coin_history"))

@@ -6,7 +6,7 @@ first.  Arrival order of hits is hit_id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.evidence import (
@@ -26,7 +26,8 @@ from quarry.operators.evidence import (
     search_health as health_by_run,
     with_domain_trust,
 )
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import ensure_checkpoint_dir, work_root
+from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
 PACK_DATE = "2026-07-01"
@@ -243,3 +244,30 @@ def evidence_pack_build(spark: SparkSession, data_dir: str) -> DataFrame:
     page_text = clean_pages(latest_pages(needed)).checkpoint()
     sources = with_domain_trust(attach_text(chosen, page_text))
     return pack_evidence(order_sources(sources), runs, PACK_DATE)
+
+
+def cited_blocks(answers: DataFrame, evidence: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The evidence blocks of ``answers``, each with whether it is cited, and the citations that cite no block.
+
+    An answer's blocks are numbered from 1 by block_id; '[S2]', with any white space around it, cites the second.
+    """
+    once = answers.where("answer_id is not null").dropDuplicates(["answer_id"])
+    number = F.regexp_extract("citation", r"(?U)^\s*\[S([1-9][0-9]*)\]\s*\z", 1)
+    citations = once.select("answer_id", F.explode("citations").alias("citation")).withColumn("number", number)
+    position = F.row_number().over(Window.partitionBy("answer_id").orderBy("block_id"))
+    blocks = evidence.join(once, "answer_id", "left_semi").select("answer_id", "url", position.cast("string").alias("number"))
+    cited = citations.select("answer_id", "number").distinct().withColumn("cited", F.lit(True))
+    shown = blocks.join(cited, ["answer_id", "number"], "left").na.fill(False, ["cited"])
+    return shown, citations.join(blocks, ["answer_id", "number"], "left_anti").select("answer_id", "citation")
+
+
+def source_citation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Evidence blocks shown and cited per web domain, with its trust level.
+
+    Citations that cite nothing are written below ``out_dir`` (default: this job's folder under the checkpoint folder).
+    """
+    shown, unmatched = cited_blocks(read_table(spark, data_dir, "exact_answers", ["answer_id", "citations"]),
+                                    read_table(spark, data_dir, "answer_evidence", ["block_id", "answer_id", "url"]))
+    write_parquet(unmatched, f"{out_dir or work_root(spark, 'source_citation_report', data_dir)}/unmatched_citations")
+    return with_domain_trust(shown.where("url <> ''")).groupBy("domain", "trust").agg(
+        F.count(F.lit(1)).alias("shown"), F.count_if("cited").alias("cited"), (F.count_if("cited") / F.count(F.lit(1))).alias("cited_share"))

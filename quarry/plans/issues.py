@@ -374,3 +374,37 @@ SELECT project, month, (SELECT COUNT(*) FROM u WHERE u.project = m.project AND u
        (SELECT COUNT(*) FROM u WHERE u.project = m.project AND u.a <= m.month AND (u.b IS NULL OR u.b > m.month)) AS open_at_end
 FROM m
 """
+
+
+def issue_survival(spark: SparkSession, data_dir: str, as_of: str = "2026-07-01") -> DataFrame:
+    """Share of each core priority's issues still open after a number of days (Kaplan-Meier estimate).
+
+    Issues still open at ``as_of`` count as at risk for as long as they have been observed.
+    """
+    issues = read_table(spark, data_dir, "issues", ["issue_key", "priority_name", "created", "resolutiondate"])
+    once = issues.where(F.col("priority_name").isin(*CORE_PRIORITIES)).dropDuplicates(["issue_key"])
+    timed = once.withColumn("opened_at", parse_instant("created")).withColumn("closed_at", parse_instant("resolutiondate"))
+    until, closed_on = F.lit(as_of).cast("date"), F.to_date("closed_at")
+    still_open = F.coalesce("resolutiondate", F.lit("")) == ""
+    used = timed.where((F.to_date("opened_at") <= until) & (still_open | (F.col("closed_at") >= F.col("opened_at"))))
+    counts = (used.select(F.col("priority_name").alias("priority"), days_since(F.col("opened_at"), F.coalesce(F.least(closed_on, until), until)).alias("days"),
+                          (closed_on <= until).alias("closed"))
+              .groupBy("priority", "days").agg(F.count(F.lit(1)).alias("issues"), F.count_if("closed").alias("resolved")))
+    by_priority = Window.partitionBy("priority")
+    at_risk = counts.withColumn("at_risk", F.sum("issues").over(by_priority.orderBy(F.desc("days")))).where("resolved > 0")
+    open_share = F.product(1 - F.col("resolved") / F.col("at_risk")).over(by_priority.orderBy("days"))
+    return at_risk.select("priority", "days", "at_risk", "resolved", open_share.alias("open_share"))
+
+
+ISSUE_SURVIVAL_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (issue_key) priority_name AS priority, COALESCE(resolutiondate, '') = '' AS still_open,
+         try_strptime(created, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS a, try_strptime(resolutiondate, '%Y-%m-%dT%H:%M:%S.%g%z') AT TIME ZONE 'UTC' AS b
+  FROM issues WHERE priority_name IN ('Blocker', 'Critical', 'Major', 'Minor')),
+u AS (SELECT priority, COALESCE(CAST(b AS DATE) <= DATE '2026-07-01', false) AS closed,
+             CASE WHEN CAST(b AS DATE) <= DATE '2026-07-01' THEN CAST(b AS DATE) ELSE DATE '2026-07-01' END - CAST(a AS DATE) AS days
+      FROM t WHERE CAST(a AS DATE) <= DATE '2026-07-01' AND (still_open OR b >= a)),
+d AS (SELECT priority, days, COUNT(*) AS resolved FROM u WHERE closed GROUP BY 1, 2),
+r AS (SELECT priority, days, (SELECT COUNT(*) FROM u WHERE u.priority = d.priority AND u.days >= d.days) AS at_risk, resolved FROM d)
+SELECT *, product(1 - resolved / at_risk) OVER (PARTITION BY priority ORDER BY days) AS open_share FROM r
+"""

@@ -101,3 +101,26 @@ FROM (SELECT CAST(date_trunc('month', CAST(o_orderdate AS DATE)) AS DATE) AS mon
              CAST(SUM(CAST(o_totalprice AS DECIMAL(15,2))) AS DECIMAL(38,2)) AS total
       FROM orders WHERE o_orderdate IS NOT NULL AND o_totalprice IS NOT NULL GROUP BY 1) t
 """
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who order again, by quarter of their first order and quarters passed since."""
+    orders = read_table(spark, data_dir, "orders", ["o_custkey", "o_orderdate"]).where("o_custkey is not null and o_orderdate is not null")
+    # However often a customer orders, only their few distinct quarters are shuffled.
+    active = orders.groupBy("o_custkey").agg(F.collect_set(F.trunc(F.col("o_orderdate").cast("date"), "quarter")).alias("quarters"))
+    number = lambda day: F.year(day) * 4 + F.quarter(day)
+    later = active.select(F.array_min("quarters").alias("cohort"), F.explode("quarters").alias("quarter")).select(
+        "cohort", (number("quarter") - number("cohort")).alias("quarters_later"))
+    counts = later.groupBy("cohort", "quarters_later").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.first("customers").over(Window.partitionBy("cohort").orderBy("quarters_later"))
+    return counts.select("cohort", "quarters_later", size.alias("cohort_size"), "customers", (F.col("customers") / size).alias("share"))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH q AS (SELECT DISTINCT o_custkey, CAST(date_trunc('quarter', CAST(o_orderdate AS DATE)) AS DATE) AS quarter FROM orders
+           WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+c AS (SELECT o_custkey, MIN(quarter) AS cohort FROM q GROUP BY 1),
+s AS (SELECT cohort, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort, date_diff('quarter', cohort, quarter) AS quarters_later, cohort_size, COUNT(*) AS customers, COUNT(*) / cohort_size AS share
+FROM q JOIN c USING (o_custkey) JOIN s USING (cohort) GROUP BY 1, 2, 3
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.logs import (
-    alert_line, error_alerts, error_report, error_stats, is_error, sessions, typed_requests, with_event_time,
+    alert_line, error_alerts, error_report, error_stats, error_trend, is_error, peak_load, sessions, typed_requests, with_event_time,
 )
 from quarry.session import ensure_checkpoint_dir, work_root
 from quarry.sources.sinks import append_by_day, append_new, write_text_files
@@ -223,3 +223,30 @@ SELECT user_id, session, MIN(requested_at) AS started_at, MAX(requested_at) AS e
        arg_max(endpoint, (requested_at, log_id)) AS exit_endpoint
 FROM s GROUP BY user_id, session
 """
+
+
+def request_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's daily error share against the 28 days before, to find endpoints that got worse."""
+    return error_trend(typed_requests(_log(spark, data_dir)).where("requested_at is not null"))
+
+
+REQUEST_ERROR_TREND_SQL = _REQUESTS_SQL + """
+, d AS (SELECT endpoint, CAST(requested_at AS DATE) AS day, COUNT(*) AS requests, COUNT(*) FILTER (WHERE status >= 400) AS errors FROM r GROUP BY 1, 2),
+u AS (SELECT *, SUM(errors) OVER w / SUM(requests) OVER w AS usual_share FROM d
+      WINDOW w AS (PARTITION BY endpoint ORDER BY day RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT *, errors / requests / NULLIF(usual_share, 0) AS times_usual FROM u
+"""
+
+
+def request_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most requests that were handled at the same time, for capacity planning."""
+    return peak_load(typed_requests(_log(spark, data_dir)).where("requested_at is not null"))
+
+
+REQUEST_PEAK_LOAD_SQL = _REQUESTS_SQL + """
+, p AS (SELECT requested_at AS a, requested_at + duration_ms * INTERVAL 1 MILLISECOND AS b FROM r WHERE duration_ms > 0),
+e AS (SELECT a AS moment, 1 AS change FROM p UNION ALL SELECT b, -1 FROM p
+      UNION ALL SELECT unnest(generate_series(date_trunc('day', a) + INTERVAL 1 DAY, b, INTERVAL 1 DAY)), 0 FROM p),
+m AS (SELECT moment, SUM(SUM(change)) OVER (ORDER BY moment) AS load FROM e GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, CAST(MAX(load) AS BIGINT) AS peak, arg_min(moment, (-load, moment)) AS peak_at FROM m GROUP BY 1 HAVING MAX(load) > 0
+"""

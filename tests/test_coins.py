@@ -197,3 +197,17 @@ def test_market_share_of_staged_files(spark, scratch_dir):
         spark.createDataFrame([(text, fetch)], "value string, fetch_id long").coalesce(1).write.mode("append").partitionBy("fetch_id").text(f"{scratch_dir}/staged")
     shares = coins.market_share(read_staged_json(spark, f"{scratch_dir}/staged", "id string, market_cap double")).collect()
     assert {(r.fetch_id, r.coin_id, r.position, r.share) for r in shares} == {(1, "a", 1, 0.6), (1, "", 2, 0.2), (1, "b", 3, 0.2), (2, "a", 1, None)}
+
+
+def test_a_month_with_a_new_name_has_a_candle_for_each_version(spark):
+    facts = spark.createDataFrame([("c", 20260101, 5), ("c", 20260109, 9), ("c", 20260110, 2), ("c", 20260131, 3), ("c", 20260201, 4)], "coin_id string, date_key int, price_usd long")
+    history = spark.createDataFrame([("c", 1, "Old", "o", "2026-01-01", "2026-01-09"), ("c", 2, "New", "n", "2026-01-10", "9999-12-31")],
+                                    "coin_id string, version int, name string, symbol string, valid_from string, valid_to string")
+    typed = history.selectExpr("coin_id", "version", "name", "symbol", "date(valid_from) as valid_from", "date(valid_to) as valid_to")
+    found = sorted((r.version, str(r.month), r.name, r.days, r.open_usd, r.high_usd, r.low_usd, r.close_usd) for r in coins.monthly_candles(facts, typed).collect())
+    assert found == [(1, "2026-01-01", "Old", 2, 5, 9, 5, 9), (2, "2026-01-01", "New", 2, 2, 3, 2, 3), (2, "2026-02-01", "New", 1, 4, 4, 4, 4)]
+
+
+def test_every_price_fact_is_in_one_candle(spark, odd_dir):
+    candles = coins.coin_monthly_candles(spark, odd_dir)
+    assert candles.agg({"days": "sum"}).first()[0] == coins.coin_price_facts(spark, odd_dir).count()

@@ -5,7 +5,7 @@ import pytest
 
 from quarry.functions.html import html_to_text
 from quarry.plans import evidence
-from tests.oracle import check_against_sql
+from tests.oracle import check_against_sql, duck
 
 CASES = [
     (evidence.search_query_union, evidence.SEARCH_QUERY_UNION_SQL),
@@ -268,3 +268,19 @@ def test_hot_group_positions_on_sampled_ranges(spark):
         assert split.exceptAll(plain).count() == 0 and split.count() == 60000
     finally:
         df.unpersist()
+
+
+def test_citations_count_once_per_block_and_unmatched_ones_are_kept(spark):
+    # Answers and blocks made up for the test.
+    cites = ["[S2]", " [S2]\n", "[S02]", "[S4]", "S1", None, "[S3]"]
+    answers = spark.createDataFrame([(1, cites), (1, cites), (2, None), (None, ["[S1]"])], "answer_id long, citations array<string>")
+    blocks = spark.createDataFrame([(12, 1, "b"), (11, 1, "a"), (13, 1, None), (14, 2, "a"), (15, 3, "a"), (16, None, "a")], "block_id long, answer_id long, url string")
+    shown, unmatched = evidence.cited_blocks(answers, blocks)
+    assert sorted((r.answer_id, r.number, r.url, r.cited) for r in shown.collect()) == [(1, "1", "a", False), (1, "2", "b", True), (1, "3", None, True), (2, "1", "a", False)]
+    assert sorted(str(r.citation) for r in unmatched.collect()) == ["None", "S1", "[S02]", "[S4]"]
+
+
+def test_citation_report_counts_every_block_with_a_url(spark, odd_dir, scratch_dir):
+    rows = evidence.source_citation_report(spark, odd_dir, scratch_dir).collect()
+    answers = duck(odd_dir).execute("SELECT COUNT(*) FROM answer_evidence WHERE url <> '' AND answer_id IN (SELECT answer_id FROM exact_answers)").fetchone()[0]
+    assert sum(r.shown for r in rows) == answers and all(r.cited <= r.shown for r in rows)

@@ -19,6 +19,7 @@ CASES = [
     (issues.issue_quartiles, issues.ISSUE_QUARTILES_SQL),
     (issues.issue_project_search, issues.ISSUE_PROJECT_SEARCH_SQL),
     (issues.issue_open_age, issues.ISSUE_OPEN_AGE_SQL),
+    (issues.issue_survival, issues.ISSUE_SURVIVAL_SQL),
 ]
 
 

@@ -2,13 +2,15 @@
 
 import pytest
 
-from quarry.operators.logs import sessions
+from quarry.operators.logs import peak_load, sessions
 from quarry.plans import requests
 from tests.oracle import check_against_sql
 
 
 @pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
-@pytest.mark.parametrize("query, sql", [(requests.request_log_load, requests.REQUEST_LOG_LOAD_SQL), (requests.request_sessions, requests.REQUEST_SESSIONS_SQL)])
+@pytest.mark.parametrize("query, sql", [
+    (requests.request_log_load, requests.REQUEST_LOG_LOAD_SQL), (requests.request_sessions, requests.REQUEST_SESSIONS_SQL),
+    (requests.request_error_trend, requests.REQUEST_ERROR_TREND_SQL), (requests.request_peak_load, requests.REQUEST_PEAK_LOAD_SQL)])
 def test_matches_sql(spark, request, which, query, sql):
     check_against_sql(spark, request.getfixturevalue(which), query, sql)
 
@@ -33,3 +35,11 @@ def test_visits_pass_over_hours_and_end_after_thirty_minutes(spark):
     log = spark.createDataFrame(rows, "log_id long, at string, endpoint string, status int, user_id long").selectExpr("*", "cast(at as timestamp_ntz) as requested_at")
     found = sorted((r.session, r.requests, r.errors, r.entry_endpoint, r.exit_endpoint) for r in sessions(log).collect())
     assert found == [(1, 3, 1, "/0", "/2"), (2, 2, 0, "/3", "/4"), (3, 1, 0, "/5", "/5")]
+
+
+def test_requests_over_midnight_count_on_each_day_they_last(spark):
+    day = 86_400_000
+    rows = [("2026-01-01 23:59:59", 2 * day), ("2026-01-01 23:59:59", 1_000), ("2026-01-03 12:00:00", 5), ("2026-01-03 12:00:00", 5), ("2026-01-05 00:00:00", 0)]
+    log = spark.createDataFrame(rows, "at string, duration_ms int").selectExpr("duration_ms", "cast(at as timestamp_ntz) as requested_at")
+    found = {str(r.day): (r.peak, str(r.peak_at)) for r in peak_load(log).collect()}
+    assert found == {"2026-01-01": (2, "2026-01-01 23:59:59"), "2026-01-02": (1, "2026-01-02 00:00:00"), "2026-01-03": (3, "2026-01-03 12:00:00")}

@@ -27,6 +27,7 @@ CASES = [
     (order_periods.weekday_order_totals, order_periods.WEEKDAY_ORDER_TOTALS_SQL),
     (order_periods.order_running_total, order_periods.ORDER_RUNNING_TOTAL_SQL),
     (order_periods.monthly_order_change, order_periods.MONTHLY_ORDER_CHANGE_SQL),
+    (order_periods.customer_retention, order_periods.CUSTOMER_RETENTION_SQL),
     (events.event_type_filter, events.EVENT_TYPE_FILTER_SQL),
     (events.event_value_summary, events.EVENT_VALUE_SUMMARY_SQL),
 ]
