@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import mix, window_hashes, word_hashes
 from quarry.llm.tables import read_table, row_key
-from quarry.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
 # Two rows of this many counters; the broadcast holds a bit for each, whatever the input's size.
 SKETCH_BITS = 26
 _BLOCK = 2**18
-# Suspect windows that a task hands over at once.
+# Runs or windows that a task hands over at once.
 SLICE = 100_000
 
 
@@ -120,7 +118,23 @@ def _window_keys(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     for j in range(WINDOW_WORDS):
         word = words[at + j]
         first, second = first * np.uint64(0x9E3779B97F4A7C15) + word, second * np.uint64(0xD6E8FEB86659FD93) + word
-    return mix(first).view(np.int64), (mix(second) >> np.uint64(32)).astype(np.uint32).view(np.int32).astype(np.int64)
+    return mix(first).view(np.int64), mix(second).view(np.int64)
+
+
+def anchor_runs(words: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first window and number of windows of each run of neighbours with one anchor that may occur twice."""
+    best, small = anchor_hashes(words), window_hashes(words, ANCHOR_WORDS)
+    # The anchor changes with its hash, and where it was the first thing in the window before.
+    starts = np.flatnonzero(np.append(True, (best[1:] != best[:-1]) | (small[: len(best) - 1] == best[:-1]))) if len(best) else np.zeros(0, np.int64)
+    lengths, found = np.diff(np.append(starts, len(best))), _may_repeat(bits, best[starts])
+    return best[starts][found], starts[found], lengths[found]
+
+
+def _window_starts(marks: np.ndarray) -> np.ndarray:
+    """First words of all windows of these runs, each given as 64 * start + 2 * length and a bit."""
+    starts, lengths = marks // 64, marks % 64 // 2
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -129,61 +143,80 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A word goes if a window of 20 words covers it whose words also start earlier: in a document of
     smaller id, or before it in the same one.  Null and empty texts have no words.  Rows equal in
     id and text are one document and come out alike; of rows that share only the id, the one with
-    the smaller text hash is earlier.  Windows are told apart by 96 bits of hash.
+    the smaller text hash is earlier.  Windows are told apart by 128 bits of hash, or 64 beside
+    their equal anchor.
+
+    Neighbouring windows with one anchor are compared as one run.  Equal runs have equal windows, so
+    all but the first go whole.  Only where an anchor has different runs, the windows of each run's
+    first copy are compared one by one.
     """
     bits = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col))
+    id_type = docs.schema[id_col].dataType
     keyed = docs.select(row_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-
-    def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            held, places, owners, size = [], [], [], 0
-
-            def found() -> pd.DataFrame:
-                first, second = np.concatenate(held, axis=1)
-                rows = batch[["id", "text_hash"]].iloc[np.repeat(owners, list(map(len, places)))]
-                return rows.assign(window=first, check=second, start=np.concatenate(places))
-
-            for owner, text in enumerate(batch["text"]):
-                words = word_hashes(text)
-                at = np.flatnonzero(_may_repeat(bits.value, anchor_hashes(words)))
-                for some in np.split(at, range(SLICE, len(at), SLICE)):
-                    held.append(np.stack(_window_keys(words, some)))
-                    places.append(some)
+    # As text, an id keeps all its digits beside null ids.
+    named = lambda rows, *columns: rows.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text", *columns)
+    # Equal documents share a rank, so none of them is later than the other.
+    place = ["id", "text_hash", "start"]
+
+    def pieces(find: Callable[[tuple], tuple[np.ndarray, ...]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        """Rows (id, text_hash, key, check, start, n) from the last four, which `find` gives for each text."""
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                held, owners, size = [], [], 0
+                for owner, row in enumerate(batch.itertuples()):
+                    held.append(np.stack(find(row)))
                     owners.append(owner)
-                    size += len(some)
-                    if size >= SLICE:
-                        yield found()
-                        held, places, owners, size = [], [], [], 0
-            if size:
-                yield found()
-
-    # As text, an id keeps all its digits beside null ids.  Parquet holds the windows of a document in
-    # little more than their hashes.
-    path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/suspect-windows-{uuid.uuid4().hex}"
-    schema = "id string, text_hash long, window long, check int, start int"
-    keyed.select(F.col("doc.id").cast("string").alias("id"), "doc.text_hash", "text").mapInPandas(suspects, schema).write.parquet(path)
-    windows = docs.sparkSession.read.schema(schema).parquet(path).select(
-        F.struct(F.col("id").cast(docs.schema[id_col].dataType).alias("id"), "text_hash").alias("doc"), "window", "check", "start")
-    first = windows.groupBy("window", "check").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("times")).where("times > 1")
-    later = (windows.join(first.drop("times"), ["window", "check"]).where(F.struct("doc", "start") > F.col("first"))
-             .groupBy("doc").agg(F.collect_set("start").alias("starts")))
+                    size += held[-1].shape[1]
+                    if size >= SLICE or owner == len(batch) - 1:
+                        rows = batch[["id", "text_hash"]].iloc[np.repeat(owners, [h.shape[1] for h in held])]
+                        yield rows.assign(**dict(zip(("key", "check", "start", "n"), np.concatenate(held, axis=1))))
+                        held, owners, size = [], [], 0
+
+        return run
+
+    def runs(row: tuple) -> tuple[np.ndarray, ...]:
+        words = word_hashes(row.text)
+        anchor, starts, lengths = anchor_runs(words, bits.value)
+        # Both windows together hold all words of the run.
+        first, last = (_window_keys(words, at)[0].view(np.uint64) for at in (starts, starts + lengths - 1))
+        content = mix(first * np.uint64(0xD6E8FEB86659FD93) + last + lengths.astype(np.uint64))
+        return anchor.view(np.int64), content.view(np.int64), starts, lengths
+
+    def windows(row: tuple) -> tuple[np.ndarray, ...]:
+        marks = np.unique(np.asarray(row.marks, np.int64))
+        starts = _window_starts(marks[marks % 2 == 1])
+        return *_window_keys(word_hashes(row.text), starts), starts, np.ones(len(starts), np.int64)
+
+    schema = "id string, text_hash long, key long, check long, start int, n int"
+    found = named(keyed).mapInPandas(pieces(runs), schema).withColumn("id", F.col("id").cast(id_type)).repartition("key")
+    same_anchor, same = Window.partitionBy("key"), Window.partitionBy("key", "check")
+    judged = (found.withColumn("later", F.rank().over(same.orderBy(*place)) > 1)
+              .withColumn("mixed", F.min("check").over(same_anchor) != F.max("check").over(same_anchor)).where("later or mixed"))
+    # A run as one number: its start, its length and whether its windows are still to be compared.
+    mark = (F.col("start").cast("long") * 64 + F.col("n") * 2 + F.when(F.col("later"), 0).otherwise(1)).alias("mark")
+    marks = judged.select(F.struct("id", "text_hash").alias("doc"), mark).groupBy("doc").agg(F.collect_list("mark").alias("marks"))
+    marked = keyed.join(marks, "doc", "left")
+
+    mixed = named(marked.where(F.exists("marks", lambda m: m % 2 == 1)), "marks").mapInPandas(pieces(windows), schema)
+    later = (mixed.withColumn("id", F.col("id").cast(id_type)).withColumn("rank", F.rank().over(same.orderBy(*place))).where("rank > 1")
+             .groupBy(F.struct("id", "text_hash").alias("doc")).agg(F.collect_list("start").alias("starts")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, marks: pd.Series, starts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, gone in zip(texts, starts):
+        for text, whole, single in zip(texts, marks, starts):
             words = (text or "").encode("utf-8", "surrogatepass").split()
-            keep = np.ones(len(words) + 1, np.int64)
-            if gone is not None and len(gone):
-                edge = np.zeros(len(words) + 1, np.int64)
-                edge[gone] += 1
-                edge[np.asarray(gone) + WINDOW_WORDS] -= 1
-                keep = np.cumsum(edge) == 0
-            kept = [w for w, k in zip(words, keep) if k]
+            edge = np.zeros(len(words) + WINDOW_WORDS + 1, np.int64)
+            whole, single = (np.asarray(x if x is not None else (), np.int64) for x in (whole, single))
+            gone = np.unique(np.concatenate([_window_starts(whole[whole % 2 == 0]), single]))
+            edge[gone] += 1
+            edge[gone + WINDOW_WORDS] -= 1
+            kept = [w for w, covered in zip(words, np.cumsum(edge)) if not covered]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    return keyed.join(later, "doc", "left").select(F.col("doc.id").alias(id_col), cut("text", "starts").alias("cut")).select(id_col, "cut.*")
+    return marked.join(later, "doc", "left").select(F.col("doc.id").alias(id_col), cut("text", "marks", "starts").alias("cut")).select(id_col, "cut.*")
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:

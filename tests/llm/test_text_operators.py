@@ -203,6 +203,17 @@ def test_anchor_hashes_are_those_of_the_anchors():
         assert repeated_text.anchor_hashes(words).tolist() == repeated_text.anchors(words)[0].tolist()
 
 
+def test_windows_are_compared_in_runs_with_one_anchor():
+    every = np.full((2, 2**repeated_text.SKETCH_BITS // 8), 255, np.uint8)
+    for text in (prose(3, 5000), "aaa " * 50, prose(4, 20), prose(5, 19), ""):
+        words = repeated_text.word_hashes(text)
+        hashes, places = repeated_text.anchors(words)
+        anchor, starts, lengths = repeated_text.anchor_runs(words, every)
+        assert np.repeat(anchor, lengths).tolist() == hashes.tolist()
+        assert np.repeat(places[starts], lengths).tolist() == places.tolist()
+        assert len(hashes) < 4000 or len(starts) < len(hashes) / 5
+
+
 def test_spans_stand_in_order_of_start_and_kind(spark):
     # Made-up addresses: each mail name begins with an IP address, beside a term that gives it away.
     texts = [f"zorblat {prose(s, 20)} 10.0.0.7@mail.test" for s in range(5)] + [prose(s + 100, 50) for s in range(30)]
