@@ -29,8 +29,6 @@ TABLE_WORDS = 2**18
 # Documents, about, from which one task learns the weights that all tasks start with.
 FIRST_DOCUMENTS = 3000
 FIRST_PASSES = 3
-# Tasks learn from one in so many windows of each document.
-LEARN_EVERY = 4
 # Words that a task reads side by side, and distinct words that it counts, before it passes them on.
 HELD_WORDS = 8_000_000
 COUNTED_WORDS = 1_000_000
@@ -142,7 +140,7 @@ def _sequences(classes: pd.Series) -> list[np.ndarray]:
     return [np.frombuffer(c, np.uint8) for c in classes]
 
 
-def train(encoded: DataFrame, weights: np.ndarray, rate: float, passes: int = 1, every: int = 1) -> np.ndarray:
+def train(encoded: DataFrame, weights: np.ndarray, rate: float, passes: int = 1) -> np.ndarray:
     """Weights after training on all rows, averaged over tasks by the number of words that each has read."""
     shared = encoded.sparkSession.sparkContext.broadcast(weights)
 
@@ -151,7 +149,7 @@ def train(encoded: DataFrame, weights: np.ndarray, rate: float, passes: int = 1,
 
         def learn() -> None:
             for _ in range(passes if held else 0):
-                trainer.learn(held, every)
+                trainer.learn(held)
 
         for batch in batches:
             for sequence in _sequences(batch["classes"]):
@@ -187,7 +185,7 @@ def text_likelihood(docs: DataFrame, learnt: Column, id_col: str = "doc_id", tex
     learning = encoded.where("learnt")
     some = learning.sample(min(1.0, FIRST_DOCUMENTS / max(1, ends)), seed=5).repartition(1)
     weights = train(some, recurrent.flat(recurrent.first_weights(CLASSES, UNITS)), 0.01, passes=FIRST_PASSES)
-    shared = docs.sparkSession.sparkContext.broadcast(train(learning, weights, 0.002, every=LEARN_EVERY))
+    shared = docs.sparkSession.sparkContext.broadcast(train(learning, weights, 0.002))
 
     @F.pandas_udf("double")
     def chance(classes: pd.Series) -> pd.Series:

@@ -160,17 +160,11 @@ class Trainer:
         self.weights, self.rate, self.steps = {k: v.copy() for k, v in weights.items()}, rate, 0
         self.mean, self.square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
 
-    def learn(self, sequences: list[np.ndarray], every: int = 1) -> float:
-        """One pass over the sequences, learning from one in `every` windows; returns their summed loss.
-
-        The state passes through all windows.
-        """
+    def learn(self, sequences: list[np.ndarray]) -> float:
+        """One pass over the sequences, learning from each window; returns the summed loss."""
         laid = side_by_side(sequences, len(self.weights["bias"]))
         state, loss = np.zeros((laid.wanted.shape[1], len(self.weights["lean"])), np.float32), 0.0
-        for number, (steps, rows) in enumerate(laid.windows()):
-            if number % every:
-                state = read_window(self.weights, laid.seen[steps, :rows], state[:rows])[0][-1]
-                continue
+        for steps, rows in laid.windows():
             grads, state, lost = gradients(self.weights, laid.seen[steps, :rows], laid.wanted[steps, :rows], state[:rows])
             loss += lost
             self.steps += 1

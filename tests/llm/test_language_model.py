@@ -67,6 +67,24 @@ def test_scores_match_counts_and_learn_the_order(spark, monkeypatch):
     assert sum(r.score for r in plain) > 0.9 * sum(r.base_score for r in plain)
 
 
+def test_every_window_is_learnt_from(spark, monkeypatch):
+    rounds, train = [], language_model.train
+
+    def noted(encoded, weights, rate, *rest, **named):
+        found = train(encoded, weights, rate, *rest, **named)
+        rounds.append((encoded.select("classes").collect(), weights, rate, found))
+        return found
+
+    monkeypatch.setattr(language_model, "train", noted)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["bol", "dix", "gol", "box"], k=rng.randint(100, 400))) for _ in range(30)]
+    language_model.text_likelihood(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), F.lit(True))
+    rows, weights, rate, found = rounds[-1]
+    trainer = recurrent.Trainer(recurrent.shaped(weights, language_model.CLASSES, language_model.UNITS), rate)
+    trainer.learn([np.frombuffer(r.classes, np.uint8) for r in rows])
+    assert len(rows) == 30 and found == pytest.approx(recurrent.flat(trainer.weights), abs=1e-5)
+
+
 def test_chances_of_all_next_words_add_up_to_one(spark):
     texts = spark.createDataFrame([("one two two three",), ("two one",), ("cone",)], "text string")
     counts = language_model.count_words(texts)
