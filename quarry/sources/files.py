@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def read_staged_json(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Records of staged files that each hold one JSON array of objects.
+def read_staged_json(spark: SparkSession, path: str, schema: str | StructType, keys: str | None = None) -> DataFrame:
+    """Records of staged files that each hold one JSON array of objects, or one on each line.
 
     Every file is read whole and its array parsed with the declared record schema, so absent
     keys are NULL and extra keys are ignored.  ``file`` names the source file and ``seq`` is the
     record's 0-based position in its file, so order within a file is kept; folder names such as
     ``fetch_id=7`` give further columns.  A file is one API answer and small; files are spread over tasks.
+
+    Very many answers are better staged in few files.  With ``keys``, such as ``"fetch_id long"``, each
+    line of a file is an object with these keys and its array as ``records``; ``seq`` counts within it.
     """
     record = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    columns = [c for c in files.columns if c != "value"]
-    parsed = files.select(*columns, F.posexplode(F.from_json("value", ArrayType(record))).alias("seq", "r"))
+    if keys:
+        files = spark.read.schema(StructType.fromDDL(keys).add("records", ArrayType(record))).json(path)
+    else:
+        files = spark.read.text(path, wholetext=True).withColumn("records", F.from_json("value", ArrayType(record))).drop("value")
+    files = files.withColumn("file", F.input_file_name())
+    columns = [c for c in files.columns if c != "records"]
+    parsed = files.select(*columns, F.posexplode("records").alias("seq", "r"))
     return parsed.select(*columns, F.col("seq").cast("int"), "r.*")
 
 

@@ -23,6 +23,17 @@ def test_staged_json_keeps_order_and_nulls(spark, scratch_dir):
                    ("fetch-1.json", 2, "", None, 0.0), ("fetch-2.json", 0, "eth", None, None)]
 
 
+def test_many_staged_arrays_share_a_file(spark, scratch_dir):
+    # Made-up staged prices: absent and extra keys, an empty array and no key.
+    lines = ['{"fetch_id": 7, "records": [{"id": "a", "price": 1.5, "extra": 1}, {"price": 2}]}',
+             '{"fetch_id": 8, "records": []}', '{"records": [{"id": ""}]}']
+    with open(os.path.join(scratch_dir, "part.json"), "w") as fh:
+        fh.write("\n".join(lines))
+    df = read_staged_json(spark, scratch_dir, "id string, price double", keys="fetch_id long")
+    assert {(os.path.basename(r.file), r.fetch_id, r.seq, r.id, r.price) for r in df.collect()} == {
+        ("part.json", 7, 0, "a", 1.5), ("part.json", 7, 1, None, 2.0), ("part.json", None, 0, "", None)}
+
+
 def test_csv_upload_round_trip(spark, scratch_dir):
     # Made-up upload with a byte-order mark, a blank line, bad ages and a trailing carriage return.
     text = "﻿name,age,city\nAna,34,Cali\r\n\nLuis,treinta,Pasto\nEva, 41 ,Neiva\nBad,1,2,3\n"
