@@ -1,9 +1,11 @@
 import html
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from quarry.functions.html import html_to_text
+from quarry.functions.html import html_to_text, texts_of
 from quarry.plans import evidence
 from tests.oracle import check_against_sql, duck
 
@@ -284,3 +286,13 @@ def test_citation_report_counts_every_block_with_a_url(spark, odd_dir, scratch_d
     rows = evidence.source_citation_report(spark, odd_dir, scratch_dir).collect()
     answers = duck(odd_dir).execute("SELECT COUNT(*) FROM answer_evidence WHERE url <> '' AND answer_id IN (SELECT answer_id FROM exact_answers)").fetchone()[0]
     assert sum(r.shown for r in rows) == answers and all(r.cited <= r.shown for r in rows)
+
+
+def test_a_batch_of_pages_is_not_held_as_python_text():
+    pages = pa.array([None, *["<p>" + "<b>word</b> " * 1000 + "&amp;</p>"] * 1500])
+    tracemalloc.start()
+    texts = texts_of(pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(texts) == len(pages) and texts[0].as_py() is None and texts[1500].as_py() == "word " * 1000 + "&"
+    assert peak < 2_000_000 < texts.nbytes
