@@ -137,6 +137,17 @@ def _window_starts(marks: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
+def settled(keys: np.ndarray, checks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Repetitions within one text get keys of their own and lengths below 0.
+
+    They come after their first in any case, so a phrase said over and over is compared once per text.
+    """
+    again = np.ones(len(checks), bool)
+    again[np.unique(checks, return_index=True)[1]] = False
+    own = mix((checks + starts).view(np.uint64)).view(np.int64)
+    return np.where(again, own, keys), checks, starts, np.where(again, -lengths, lengths)
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id, n_words, n_removed and kept_text of each document.
 
@@ -181,25 +192,25 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         # Both windows together hold all words of the run.
         first, last = (_window_keys(words, at)[0].view(np.uint64) for at in (starts, starts + lengths - 1))
         content = mix(first * np.uint64(0xD6E8FEB86659FD93) + last + lengths.astype(np.uint64))
-        return anchor.view(np.int64), content.view(np.int64), starts, lengths
+        return settled(anchor.view(np.int64), content.view(np.int64), starts, lengths)
 
     def windows(row: tuple) -> tuple[np.ndarray, ...]:
         marks = np.unique(np.asarray(row.marks, np.int64))
         starts = _window_starts(marks[marks % 2 == 1])
-        return *_window_keys(word_hashes(row.text), starts), starts, np.ones(len(starts), np.int64)
+        return settled(*_window_keys(word_hashes(row.text), starts), starts, np.ones(len(starts), np.int64))
 
     schema = "id string, text_hash long, key long, check long, start int, n int"
     found = named(keyed).mapInPandas(pieces(runs), schema).withColumn("id", F.col("id").cast(id_type)).repartition("key")
     same_anchor, same = Window.partitionBy("key"), Window.partitionBy("key", "check")
-    judged = (found.withColumn("later", F.rank().over(same.orderBy(*place)) > 1)
+    judged = (found.withColumn("later", (F.rank().over(same.orderBy(*place)) > 1) | (F.col("n") < 0))
               .withColumn("mixed", F.min("check").over(same_anchor) != F.max("check").over(same_anchor)).where("later or mixed"))
     # A run as one number: its start, its length and whether its windows are still to be compared.
-    mark = (F.col("start").cast("long") * 64 + F.col("n") * 2 + F.when(F.col("later"), 0).otherwise(1)).alias("mark")
+    mark = (F.col("start").cast("long") * 64 + F.abs("n") * 2 + F.when(F.col("later"), 0).otherwise(1)).alias("mark")
     marks = judged.select(F.struct("id", "text_hash").alias("doc"), mark).groupBy("doc").agg(F.collect_list("mark").alias("marks"))
     marked = keyed.join(marks, "doc", "left")
 
     mixed = named(marked.where(F.exists("marks", lambda m: m % 2 == 1)), "marks").mapInPandas(pieces(windows), schema)
-    later = (mixed.withColumn("id", F.col("id").cast(id_type)).withColumn("rank", F.rank().over(same.orderBy(*place))).where("rank > 1")
+    later = (mixed.withColumn("id", F.col("id").cast(id_type)).withColumn("rank", F.rank().over(same.orderBy(*place))).where("rank > 1 or n < 0")
              .groupBy(F.struct("id", "text_hash").alias("doc")).agg(F.collect_list("start").alias("starts")))
 
     @F.pandas_udf("n_words long, n_removed long, kept_text string")

@@ -214,6 +214,13 @@ def test_windows_are_compared_in_runs_with_one_anchor():
         assert len(hashes) < 4000 or len(starts) < len(hashes) / 5
 
 
+def test_a_phrase_said_over_and_over_is_compared_once_per_text():
+    checks, starts = np.array([5, 9, 5, 5, 7]), np.arange(5)
+    keys, _, _, lengths = repeated_text.settled(np.full(5, 3), checks, starts, np.full(5, 2))
+    assert lengths.tolist() == [2, 2, -2, -2, 2]
+    assert (keys == 3).tolist() == [True, True, False, False, True] and keys[2] != keys[3]
+
+
 def test_spans_stand_in_order_of_start_and_kind(spark):
     # Made-up addresses: each mail name begins with an IP address, beside a term that gives it away.
     texts = [f"zorblat {prose(s, 20)} 10.0.0.7@mail.test" for s in range(5)] + [prose(s + 100, 50) for s in range(30)]
