@@ -296,3 +296,11 @@ def test_a_batch_of_pages_is_not_held_as_python_text():
     tracemalloc.stop()
     assert len(texts) == len(pages) and texts[0].as_py() is None and texts[1500].as_py() == "word " * 1000 + "&"
     assert peak < 2_000_000 < texts.nbytes
+
+
+@pytest.mark.parametrize("job", [evidence.source_order])
+def test_pages_reach_python_in_small_batches(spark, odd_dir, capsys, job):
+    # An Arrow batch holds ten thousand pages of any length, a plain one a hundred.
+    job(spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
