@@ -298,7 +298,7 @@ def test_a_batch_of_pages_is_not_held_as_python_text():
     assert peak < 2_000_000 < texts.nbytes
 
 
-@pytest.mark.parametrize("job", [evidence.source_order])
+@pytest.mark.parametrize("job", [evidence.source_order, evidence.source_text_attach])
 def test_pages_reach_python_in_small_batches(spark, odd_dir, capsys, job):
     # An Arrow batch holds ten thousand pages of any length, a plain one a hundred.
     job(spark, odd_dir).explain()
