@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents: a forest of MinHash prefixes finds similar texts, which are then compared exactly.
 
 Each tree of the forest is a sorted list of all texts by its own order of their labels, so that the
-texts with the longest common prefix stand side by side.
+texts with the longest common prefix stand side by side.  The forest finds nearly all similar texts;
+the rest are found by the rarest shingles that two similar texts must share, so no link is left out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ LABELS = 128
 MISSED = 1e-6
 # Labels by which a tree is sorted.
 DEPTH = 16
+# Texts of the sample that tells common shingles from rare ones, and the most common ones that are told.
+# They only set the order in which shingles are looked up, so they never decide which links are found.
+SAMPLE_TEXTS = 10_000
+COMMON_SHINGLES = 300_000
+COMMON_BITS = 22
 # Texts and bytes that one side of a comparison holds; larger families are dealt out in blocks.
 BLOCK_TEXTS = 2_000
 BLOCK_BYTES = 8_000_000
@@ -110,6 +116,72 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(agreement("left", "right") >= least_agreement(similarity)).select("a", "b")
 
 
+def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
+    """By the first bits of a shingle: in how many texts of a bounded sample it occurs, if in more than one."""
+
+    @F.pandas_udf("array<long>")
+    def listed(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingles(t).view(np.int64) for t in texts], dtype=object)
+
+    share = F.lit(max(1, docs.count() // SAMPLE_TEXTS))
+    found = (docs.where(F.pmod(F.xxhash64(text_col), share) == 0).select(F.explode(listed(text_col)).alias("shingle"))
+             .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toPandas())
+    often = np.zeros(1 << COMMON_BITS, np.uint8)
+    np.maximum.at(often, found["shingle"].to_numpy(np.int64).view(np.uint64) >> np.uint64(64 - COMMON_BITS), found["count"].clip(upper=255).to_numpy(np.uint8))
+    return often
+
+
+def rarest(hashes: np.ndarray, common: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles of a text, so many that each text of this similarity has one of them among its own.
+
+    `hashes` are sorted, which also settles the order of equally common ones.
+    """
+    kept = len(hashes) - int(np.ceil(similarity * len(hashes) - 1e-6)) + 1
+    return hashes[np.argsort(common[hashes >> np.uint64(64 - COMMON_BITS)], kind="stable")[:kept]]
+
+
+def parity(hashes: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each bit; two texts differ in no more bits than shingles."""
+    bits = max(128, 1 << (2 * len(hashes)).bit_length())
+    return np.packbits((np.bincount((hashes & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def parity_distance(left: bytes, right: bytes) -> int:
+    """Bits in which two parities differ; the longer one is folded to the length of the other."""
+    size = min(len(left), len(right))
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, size), axis=0) for x in (left, right))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _missed(signed: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts of different families, among them all that have this similarity or more.
+
+    Two sets of sizes m and n with this Jaccard similarity share at least (m + n) * similarity / (1 +
+    similarity) shingles.  So in any common order, their first shared one has as many shingles from there on in both.
+    """
+    least = similarity / (1 + similarity)
+    rare = (signed.where("text_id is not null").select("text_id", "size", F.posexplode("rare").alias("place", "shingle"))
+            .select("shingle", "text_id", "size", (F.col("size") - F.col("place")).alias("left")))
+    of_shingle = Window.partitionBy("shingle")
+    differ = lambda rows, column: (rows.withColumn("low", F.min(column).over(of_shingle)).withColumn("high", F.max(column).over(of_shingle))
+                                   .where("low <> high").drop("low", "high"))
+    shared = differ(rare, "text_id").dropDuplicates(["shingle", "text_id"]).join(families, "text_id", "left")
+    shared = differ(shared.withColumn("family", F.coalesce("family", "text_id")), "family").checkpoint()
+    a, b = (shared.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("text_id", "family", "size", "left"))) for side in "ab")
+    sizes = F.col("size_a") + F.col("size_b")
+    pairs = (a.join(b, "shingle").where((F.col("family_a") < F.col("family_b")) & (F.least("left_a", "left_b") >= sizes * least - 1e-6))
+             .select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"), sizes.alias("sizes")).distinct())
+
+    @F.pandas_udf("int")
+    def distance(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([parity_distance(x, y) for x, y in zip(left, right)], dtype="int32")
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    parities = signed.select("text_id", "parity").join(ends, "text_id", "left_semi").dropDuplicates(["text_id"]).checkpoint()
+    return (pairs.join(parities.toDF("a", "left"), "a").join(parities.toDF("b", "right"), "b")
+            .where(distance("left", "right") <= F.col("sizes") * (1 - 2 * least) + 1e-6).select("a", "b"))
+
+
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Number of shared values of each pair of a left and a right array; each array's values are distinct."""
     both, n = np.zeros((len(left), len(right)), np.float32), len(left)
@@ -248,21 +320,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
+    common = common_shingles(docs, text_col)
+
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for found in map(shingles, texts):
-            total = int(mix(found + np.uint64(5)).sum(dtype=np.uint64).view(np.int64)) if len(found) else None
-            rows.append((total, signature(found) if len(found) else None))
-        return pd.DataFrame({"text_id": pd.Series([r[0] for r in rows], dtype="Int64"), "labels": [r[1] for r in rows]})
-
-    signed = (docs.select(row_key(id_col, text_col).alias("doc"), F.pandas_udf(sign, "text_id long, labels binary")(text_col).alias("s"))
+            if len(found):
+                total = int(mix(found + np.uint64(5)).sum(dtype=np.uint64).view(np.int64))
+                rows.append((total, signature(found), len(found), rarest(found, common, similarity).view(np.int64), parity(found)))
+            else:
+                rows.append((None, None, 0, None, None))
+        ids, labels, sizes, rare, parities = zip(*rows) if rows else [()] * 5
+        return pd.DataFrame({"text_id": pd.Series(ids, dtype="Int64"), "labels": pd.Series(labels, dtype=object), "size": pd.Series(sizes, dtype="int32"),
+                             "rare": pd.Series(rare, dtype=object), "parity": pd.Series(parities, dtype=object)})
+
+    columns = "text_id long, labels binary, size int, rare array<long>, parity binary"
+    signed = (docs.select(row_key(id_col, text_col).alias("doc"), F.pandas_udf(sign, columns)(text_col).alias("s"))
               .select("doc", "s.*").checkpoint())
     no_id = F.col("doc.id").isNull().alias("no_id")  # rows without id come last
     # Different texts can have the same runs, as when only case or spacing differs.
     texts = (signed.where("text_id is not null").groupBy("text_id", "doc.text_hash").agg(F.min(F.struct(no_id, "doc", "labels")).alias("first"))
              .groupBy("text_id").agg(F.min("first").alias("first"), F.count("*").alias("copies")).select("text_id", "first.doc", "first.labels", "copies").checkpoint())
-    families = components(_candidates(texts, similarity))
-    families = families.union(families.select("root", "root")).distinct().select(F.col("node").alias("text_id"), F.col("root").alias("family"))
+    with_roots = lambda found: found.union(found.select("root", "root")).distinct().select(F.col("node").alias("text_id"), F.col("root").alias("family"))
+    near = components(_candidates(texts, similarity))
+    missed = _missed(signed, with_roots(near), similarity).checkpoint()
+    families = with_roots(near if missed.isEmpty() else components(near.toDF("a", "b").union(missed)))
 
     # The text of each candidate, once.
     wanted = texts.select("text_id", "doc", "copies").join(families, "text_id")

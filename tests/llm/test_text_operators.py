@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 
 from quarry.llm import (
-    chat_repair, contamination, encoding, near_duplicates, private_terms, quality_model, quality_rules, repeated_text,
-    slack_packing, token_counts, token_matrices,
+    chat_repair, contamination, encoding, hashing, near_duplicates, private_terms, quality_model, quality_rules,
+    repeated_text, slack_packing, token_counts, token_matrices,
 )
 
 WORDS = [f"w{i}" for i in range(300)]
@@ -171,6 +171,25 @@ def test_shared_boilerplate_joins_no_family_and_loses_no_link(spark):
     assert rows == {i: (i - (i % 6 == 1), int(i % 6 < 2)) for i in range(len(texts))}
 
 
+def test_a_copy_edited_where_its_labels_come_from_is_linked(spark):
+    # A made-up text and a copy that is edited in 60 of the places whose hashes are the smallest.
+    words = [f"w{i}" for i in range(3_000)]
+    runs = hashing.window_hashes(hashing.word_hashes(" ".join(words)), near_duplicates.SHINGLE_WORDS)
+    edited, places = list(words), []
+    for at in (runs[None, :] * near_duplicates._FACTORS).argmin(axis=1).tolist():
+        if len(places) < 60 and all(abs(at - p) > 4 for p in places):
+            places.append(at)
+            edited[at + 2] = f"edit{at}"
+    texts = [" ".join(words), " ".join(edited)]
+    a, b = map(near_duplicates.shingles, texts)
+    assert len(np.intersect1d(a, b)) / len(np.union1d(a, b)) >= near_duplicates.SIMILARITY
+    same = sum(x == y for x, y in zip(near_duplicates.signature(a), near_duplicates.signature(b)))
+    assert same < near_duplicates.least_agreement(near_duplicates.SIMILARITY)
+    docs = spark.createDataFrame([*enumerate(texts), (2, prose(9, 300))], "doc_id long, text string")
+    rows = {r.doc.id: (r.class_id, r.n_links) for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert rows == {0: (0, 1), 1: (0, 1), 2: (2, 0)}
+
+
 def test_repeated_windows_are_cut_once(docs, none):
     rows = {}
     for r in repeated_text.remove_repeated(docs).collect():
