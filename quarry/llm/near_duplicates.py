@@ -2,7 +2,8 @@
 
 Each tree of the forest is a sorted list of all texts by its own order of their labels, so that the
 texts with the longest common prefix stand side by side.  The forest finds nearly all similar texts;
-the rest are found by the rarest shingles that two similar texts must share, so no link is left out.
+the rest are found by small parts of their shingles that two similar texts must have in common, so no
+link is left out.
 """
 
 from __future__ import annotations
@@ -131,13 +132,33 @@ def common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
     return often
 
 
-def rarest(hashes: np.ndarray, common: np.ndarray, similarity: float) -> np.ndarray:
-    """The rarest shingles of a text, so many that each text of this similarity has one of them among its own.
+def set_id(hashes: np.ndarray) -> int:
+    """Id of a set of shingles; texts with the same shingles share it."""
+    return int(mix(hashes + np.uint64(5)).sum(dtype=np.uint64).view(np.int64))
 
-    `hashes` are sorted, which also settles the order of equally common ones.
+
+def telling_parts(hashes: np.ndarray, common: np.ndarray, similarity: float) -> np.ndarray:
+    """Hashes of parts of a set of shingles; each set of this similarity has one of them among its own.
+
+    The remainder of a shingle says in which part it lies.  Shingles that only one of two sets has
+    change at most one part each, so of one part more than there can be such shingles, one is the
+    same in both.  There are some more parts than that, as a few are empty, and those least likely to be
+    shared by chance are taken: with rare shingles, then with many.  The number of parts goes by the
+    power of two that the size of a set does not exceed; a set also gets the parts of larger sets that
+    it may resemble.
     """
-    kept = len(hashes) - int(np.ceil(similarity * len(hashes) - 1e-6)) + 1
-    return hashes[np.argsort(common[hashes >> np.uint64(64 - COMMON_BITS)], kind="stable")[:kept]]
+    differ = int(len(hashes) * (1 - similarity) / similarity + 1e-6)
+    often, mixed, found = common[hashes >> np.uint64(64 - COMMON_BITS)], mix(hashes), []
+    for power in range((len(hashes) - 1).bit_length(), (int(len(hashes) / similarity + 1e-6) - 1).bit_length() + 1):
+        most = (1 << power) * (1 - similarity) / similarity
+        parts = int(1.1 * most + 2 * most**0.5) + 1
+        part = (hashes % np.uint64(parts)).view(np.int64)
+        total, least = np.arange(parts, dtype=np.uint64) + np.uint64(power << 32), np.full(parts, 256, np.int16)
+        np.add.at(total, part, mixed)
+        np.minimum.at(least, part, often)
+        total = mix(total)
+        found.append(total[np.lexsort((total, -np.bincount(part, minlength=parts), least))[: differ + 1]])
+    return np.concatenate(found)
 
 
 def parity(hashes: np.ndarray) -> bytes:
@@ -153,33 +174,51 @@ def parity_distance(left: bytes, right: bytes) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
-def _missed(signed: DataFrame, families: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of texts of different families, among them all that have this similarity or more.
+def _starred(shared: DataFrame) -> DataFrame:
+    """Edges (a, b) from each text to the first one with the same part, and whether `others` have that part too.
 
-    Two sets of sizes m and n with this Jaccard similarity share at least (m + n) * similarity / (1 +
-    similarity) shingles.  So in any common order, their first shared one has as many shingles from there on in both.
+    So many edited copies of one text are joined by as many edges, not by one for each two of them.
     """
-    least = similarity / (1 + similarity)
-    rare = (signed.where("text_id is not null").select("text_id", "size", F.posexplode("rare").alias("place", "shingle"))
-            .select("shingle", "text_id", "size", (F.col("size") - F.col("place")).alias("left")))
-    of_shingle = Window.partitionBy("shingle")
-    differ = lambda rows, column: (rows.withColumn("low", F.min(column).over(of_shingle)).withColumn("high", F.max(column).over(of_shingle))
+    of_part = Window.partitionBy("part")
+    first = F.min(F.struct("text_id", "size")).over(of_part)
+    return (shared.withColumn("first", first).withColumn("others", F.count("*").over(of_part) > 2).where("text_id <> first.text_id")
+            .groupBy(F.col("text_id").alias("a"), F.col("first.text_id").alias("b"))
+            .agg(F.max("others").alias("others"), F.first("size").alias("size_a"), F.first("first.size").alias("size_b")))
+
+
+def _missed(texts: DataFrame, signed: DataFrame, families: DataFrame, common: np.ndarray, similarity: float) -> DataFrame:
+    """Edges (a, b) that connect all texts of this similarity or more that are of different families.
+
+    `texts` has one column, the text.  If only two texts have a part, they are left apart unless they can
+    be that similar: two sets of sizes m and n with this Jaccard similarity differ in at most
+    (m + n) * (1 - similarity) / (1 + similarity) shingles.
+    """
+
+    @F.pandas_udf("text_id long, parts array<long>")
+    def listed(texts: pd.Series) -> pd.DataFrame:
+        rows = [(set_id(x), telling_parts(x, common, similarity).view(np.int64)) if len(x) else (None, None) for x in map(shingles, texts)]
+        ids, parts = zip(*rows) if rows else [()] * 2
+        return pd.DataFrame({"text_id": pd.Series(ids, dtype="Int64"), "parts": pd.Series(parts, dtype=object)})
+
+    found = texts.select(listed(texts.columns[0]).alias("s")).select(F.explode("s.parts").alias("part"), "s.text_id")
+    of_part = Window.partitionBy("part")
+    differ = lambda rows, column: (rows.withColumn("low", F.min(column).over(of_part)).withColumn("high", F.max(column).over(of_part))
                                    .where("low <> high").drop("low", "high"))
-    shared = differ(rare, "text_id").dropDuplicates(["shingle", "text_id"]).join(families, "text_id", "left")
-    shared = differ(shared.withColumn("family", F.coalesce("family", "text_id")), "family").checkpoint()
-    a, b = (shared.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("text_id", "family", "size", "left"))) for side in "ab")
-    sizes = F.col("size_a") + F.col("size_b")
-    pairs = (a.join(b, "shingle").where((F.col("family_a") < F.col("family_b")) & (F.least("left_a", "left_b") >= sizes * least - 1e-6))
-             .select(F.col("text_id_a").alias("a"), F.col("text_id_b").alias("b"), sizes.alias("sizes")).distinct())
+    members = (signed.where("text_id is not null").select("text_id", "size").distinct().join(families, "text_id", "left")
+               .withColumn("family", F.coalesce("family", "text_id")))
+    shared = differ(differ(found, "text_id").distinct().join(members, "text_id"), "family").checkpoint()
+    edges = _starred(shared)
 
     @F.pandas_udf("int")
     def distance(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([parity_distance(x, y) for x, y in zip(left, right)], dtype="int32")
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    ends = edges.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     parities = signed.select("text_id", "parity").join(ends, "text_id", "left_semi").dropDuplicates(["text_id"]).checkpoint()
-    return (pairs.join(parities.toDF("a", "left"), "a").join(parities.toDF("b", "right"), "b")
-            .where(distance("left", "right") <= F.col("sizes") * (1 - 2 * least) + 1e-6).select("a", "b"))
+    alike = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * similarity - 1e-6
+    near = distance("left", "right") <= (F.col("size_a") + F.col("size_b")) * (1 - similarity) / (1 + similarity) + 1e-6
+    return (edges.join(parities.toDF("a", "left"), "a").join(parities.toDF("b", "right"), "b")
+            .where(F.col("others") | (alike & near)).select("a", "b"))
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -320,21 +359,18 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
-    common = common_shingles(docs, text_col)
-
     def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for found in map(shingles, texts):
             if len(found):
-                total = int(mix(found + np.uint64(5)).sum(dtype=np.uint64).view(np.int64))
-                rows.append((total, signature(found), len(found), rarest(found, common, similarity).view(np.int64), parity(found)))
+                rows.append((set_id(found), signature(found), len(found), parity(found)))
             else:
-                rows.append((None, None, 0, None, None))
-        ids, labels, sizes, rare, parities = zip(*rows) if rows else [()] * 5
+                rows.append((None, None, 0, None))
+        ids, labels, sizes, parities = zip(*rows) if rows else [()] * 4
         return pd.DataFrame({"text_id": pd.Series(ids, dtype="Int64"), "labels": pd.Series(labels, dtype=object), "size": pd.Series(sizes, dtype="int32"),
-                             "rare": pd.Series(rare, dtype=object), "parity": pd.Series(parities, dtype=object)})
+                             "parity": pd.Series(parities, dtype=object)})
 
-    columns = "text_id long, labels binary, size int, rare array<long>, parity binary"
+    columns = "text_id long, labels binary, size int, parity binary"
     signed = (docs.select(row_key(id_col, text_col).alias("doc"), F.pandas_udf(sign, columns)(text_col).alias("s"))
               .select("doc", "s.*").checkpoint())
     no_id = F.col("doc.id").isNull().alias("no_id")  # rows without id come last
@@ -343,7 +379,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .groupBy("text_id").agg(F.min("first").alias("first"), F.count("*").alias("copies")).select("text_id", "first.doc", "first.labels", "copies").checkpoint())
     with_roots = lambda found: found.union(found.select("root", "root")).distinct().select(F.col("node").alias("text_id"), F.col("root").alias("family"))
     near = components(_candidates(texts, similarity))
-    missed = _missed(signed, with_roots(near), similarity).checkpoint()
+    missed = _missed(docs.select(text_col), signed, with_roots(near), common_shingles(docs, text_col), similarity).checkpoint()
     families = with_roots(near if missed.isEmpty() else components(near.toDF("a", "b").union(missed)))
 
     # The text of each candidate, once.

@@ -190,6 +190,27 @@ def test_a_copy_edited_where_its_labels_come_from_is_linked(spark):
     assert rows == {0: (0, 1), 1: (0, 1), 2: (2, 0)}
 
 
+def test_similar_sets_share_a_telling_part():
+    rng, common = np.random.default_rng(5), np.zeros(1 << near_duplicates.COMMON_BITS, np.uint8)
+    common[rng.integers(0, len(common), len(common) // 4)] = 9
+    for similarity in (0.5, 0.8, 0.95):
+        for size in [*range(1, 70), 127, 128, 129, 500, 3_000]:
+            a = rng.integers(0, 2**64, size, dtype=np.uint64)
+            for removed in {0, int(size * (1 - similarity) / 2 + 1e-6), int(size * (1 - similarity) + 1e-6)}:
+                # As many new values as the similarity still allows.
+                added = int((size - removed) / similarity - size + 1e-6)
+                b = np.concatenate([a[removed:], rng.integers(0, 2**64, added, dtype=np.uint64)])
+                parts = [near_duplicates.telling_parts(np.unique(x), common, similarity) for x in (a, b)]
+                assert len(np.intersect1d(*parts)), (similarity, size, removed)
+
+
+def test_many_texts_with_a_part_are_not_paired_one_by_one(spark):
+    # 100 texts share two parts, two others share a third.
+    rows = [(part, i, 50, i) for part in (7, 8) for i in range(100)] + [(9, 200, 50, 200), (9, 201, 50, 201)]
+    edges = near_duplicates._starred(spark.createDataFrame(rows, "part long, text_id long, size int, family long")).collect()
+    assert sorted((r.a, r.b, r.others) for r in edges) == [*((i, 0, True) for i in range(1, 100)), (201, 200, False)]
+
+
 def test_repeated_windows_are_cut_once(docs, none):
     rows = {}
     for r in repeated_text.remove_repeated(docs).collect():
